@@ -22,6 +22,9 @@ def build_session(master: str | None = None, app_name: str = "moodwire", conf: d
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # In local mode the driver is the only JVM: give it the heap the executors would have.
+            builder = builder.config("spark.driver.memory", "12g")
     for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
