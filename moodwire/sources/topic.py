@@ -26,13 +26,22 @@ def _normalise(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     types = {"topic": "string", "partition": "int", "offset": "bigint", "broker_ts": "timestamp",
              "key": "binary", "value": "binary"}
     out = [(F.col(c) if c in cols else F.lit(None)).cast(types[c]).alias(c) for c in TOPIC_COLUMNS]
-    return df.select(*[F.col(c) for c in extra if c in cols], *out)
+    return df.select(*[F.col(c) for c in extra if c in cols and c not in TOPIC_COLUMNS], *out)
 
 
 def _kafka_options(servers: str, topic: str, options: dict | None) -> dict:
     return {"kafka.bootstrap.servers": servers, "subscribe": topic, **(options or {})}
 
 
+def stream_path(spark: SparkSession, location: str) -> str:
+    """The file stream source watches folders; a single file is watched through a one-file glob."""
+    from moodwire import storage
+
+    if storage.is_file(spark, location):
+        return location[:-1] + "[" + location[-1] + "]"
+    return location
+
+
 def read_topic_history(spark: SparkSession, location: str, fmt: str = "parquet", topic: str = "reviews_raw",
                        options: dict | None = None, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Every message from the earliest to the latest offset, as a bounded table. Values are
@@ -64,7 +73,7 @@ def read_topic_stream(spark: SparkSession, location: str, fmt: str = "parquet",
     reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    df = reader.load(location)
+    df = reader.load(stream_path(spark, location))
     if starting_offsets == "latest":
         start = datetime.now(timezone.utc)
         df = df.where(F.col("_metadata.file_modification_time") > F.lit(start))

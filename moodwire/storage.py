@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
