@@ -32,6 +32,16 @@ def with_fallback(df: DataFrame, p_pos_col: str, version: str,
     return df.withColumns(S.prediction_columns(F.col(p_pos_col), version, pos_threshold, neg_threshold))
 
 
+def _ship_by_value() -> None:
+    """Pickle this package's functions and classes by value, so Python workers need not have
+    it installed (only pandas and pyarrow)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["moodwire"])
+
+
 # A scorer takes a pandas frame of requests (text, event_id, customer_id) and returns one
 # p_pos per row; NaN or an exception marks failed rows.
 Scorer = Callable[[pd.DataFrame], pd.Series]
@@ -47,6 +57,7 @@ def enrich_with_external_scorer(events: DataFrame, open_scorer: Callable[[], Sco
     (text, event_id, customer_id) is sent in one call. A batch that raises is retried row by
     row, so a failure only marks its own rows, which then take the neutral error fallback.
     """
+    _ship_by_value()
     in_cols = ["text", "event_id", "customer_id"]
     schema = T.StructType(events.schema.fields + [T.StructField("__mw_p", T.DoubleType(), True)])
 

@@ -86,3 +86,11 @@ def customer_latest_sentiment_job(spark: SparkSession, folder: str) -> DataFrame
     latest = F.max(F.struct("stored_at", "_id", "event_id", "sentiment_label", "confidence"))
     return docs.groupBy("customer_id").agg(latest.alias("m")).select(
         "customer_id", "m._id", "m.event_id", "m.sentiment_label", "m.confidence", "m.stored_at")
+
+
+def churn_risk_scoring_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """Every raw message enriched, with the library's churn-risk rule attached."""
+    from moodwire.operators.churn import churn_risk
+    from moodwire.plans.common import enriched_messages
+
+    return churn_risk(enriched_messages(spark, folder, version))
