@@ -79,7 +79,7 @@ def load_stored_model(model_versions: DataFrame, hash_weights: DataFrame,
     if stats["n"] > b or (stats["n"] and (stats["lo"] < 0 or stats["hi"] >= b)):
         raise ValueError(f"hash_weights of {version!r} do not fit its {b} buckets")
     dense = [0] * b
-    for r in w.toLocalIterator():
+    for r in w.collect():  # at most b rows, checked above
         dense[r["bucket"]] = int(r["weight"])
     return StoredModel(version, b, float(m["intercept"]), float(m["weight_scale"]),
                        float(m["pos_threshold"]), float(m["neg_threshold"]),
@@ -99,6 +99,9 @@ def score(df: DataFrame, model: StoredModel, text_col: str = "text", keep_p_pos:
 
     ``prefix`` names the new columns ``<prefix>p_pos`` etc., so two models can score one table.
     """
+    from moodwire.tables import spread
+
+    df = spread(df)
     w = model.weights()
     tok = "__mw_tokens"
     b = F.lit(model.num_buckets)

@@ -106,4 +106,6 @@ def decode_events(messages: DataFrame, value_col: str = "value", keep: list[str]
     text = F.col(value_col).cast("string")
     parsed = F.when(F.is_valid_utf8(text), F.from_json(text, RAW_EVENT_SCHEMA))
     keep = [c for c in messages.columns if c != value_col] if keep is None else keep
-    return messages.select(*keep, parsed.alias("__mw_j")).select(*keep, *[F.col("__mw_j." + f).alias(f) for f in RAW_EVENT_FIELDS])
+    # The one-element inline parses each message exactly once: the optimizer cannot push a
+    # later filter on the decoded fields below a generator and re-inline the parse into it.
+    return messages.select(*keep, F.inline(F.array(parsed)))

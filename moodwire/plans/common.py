@@ -24,8 +24,16 @@ def parsed_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return parse_labeled_lines(decode_lines(lines))
 
 
+_MODELS: dict[tuple[str, str, str], StoredModel] = {}
+
+
 def stored_model(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> StoredModel:
-    return load_from_tables(spark, folder, version)
+    """A stored model, loaded once per application, folder and version (model tables are
+    append-only: a version's rows never change)."""
+    key = (spark.sparkContext.applicationId, folder, version)
+    if key not in _MODELS:
+        _MODELS[key] = load_from_tables(spark, folder, version)
+    return _MODELS[key]
 
 
 def enriched_messages(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION,

@@ -12,3 +12,15 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet``; Catalyst prunes its columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over the cluster's cores when its scan gives fewer partitions
+    than that (small files, one Parquet row group). Large inputs already come in at least that
+    many splits and pass through untouched, so this never adds a shuffle at scale."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
