@@ -276,3 +276,16 @@ FROM decoded d JOIN scored s ON s._k = d.msg_id WHERE d.customer_id IS NOT NULL
 
 ENRICHED_EVENTS_WITHOUT_KEY = f"""SELECT event_id, customer_id, text, channel, timestamp_utc, metadata,
   sentiment_label, sentiment_score, confidence, model_version FROM ({ENRICHED_MESSAGES})"""
+
+CHANNEL_QUALITY = f"""WITH {VALIDATED_CTE},
+ve AS (SELECT * FROM checked WHERE len(errors) = 0)
+SELECT vchannel AS channel, count(*) AS events,
+       CASE WHEN vchannel IN ('app', 'web', 'email', 'callcenter', 'social') THEN 'documented'
+            WHEN lower({_strip('vchannel')}) IN ('app', 'web', 'email', 'callcenter', 'social') THEN 'case_or_padding'
+            ELSE 'unknown' END AS kind
+FROM ve GROUP BY ALL"""
+
+RESCORE_IMPACT = f"""WITH {scored_cte('enriched_docs', '_id')}
+SELECT d.model_version AS stored_version, d.sentiment_label AS stored_label, s.sentiment_label AS new_label,
+       count(*) AS documents
+FROM enriched_docs d JOIN scored s ON s._k = d._id GROUP BY ALL"""

@@ -94,3 +94,33 @@ def churn_risk_scoring_job(spark: SparkSession, folder: str, version: str = DEFA
     from moodwire.plans.common import enriched_messages
 
     return churn_risk(enriched_messages(spark, folder, version))
+
+
+# Channels the event schema documents.
+DOCUMENTED_CHANNELS = ("app", "web", "email", "callcenter", "social")
+
+
+def channel_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel value on valid raw events: how many events use it, and whether it is a
+    documented channel, one that differs only by case or surrounding white space, or unknown."""
+    from moodwire.functions.text import strip_ws
+
+    ev = validate_raw_events(decoded_messages(spark, folder)).where(F.col("is_valid"))
+    counts = ev.groupBy("channel").agg(F.count(F.lit(1)).alias("events"))
+    kind = (F.when(F.col("channel").isin(*DOCUMENTED_CHANNELS), "documented")
+            .when(F.lower(strip_ws(F.col("channel"))).isin(*DOCUMENTED_CHANNELS), "case_or_padding")
+            .otherwise("unknown"))
+    return counts.withColumn("kind", kind)
+
+
+def store_rescore_impact_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """How stored labels would move if every document were re-scored with ``version``: one row
+    per (stored model version, stored label, new label) with the number of documents."""
+    from moodwire.plans.common import stored_model
+    from moodwire.model.stored import score
+
+    docs = read_table(spark, folder, "enriched_docs").select(
+        "text", F.col("model_version").alias("stored_version"), F.col("sentiment_label").alias("stored_label"))
+    rescored = score(docs, stored_model(spark, folder, version), keep_p_pos=False)
+    return rescored.groupBy("stored_version", "stored_label", F.col("sentiment_label").alias("new_label")).agg(
+        F.count(F.lit(1)).alias("documents"))

@@ -44,6 +44,8 @@ CASES = {
     "rescore_enriched_store": (store.rescore_enriched_store_job, R.RESCORED_STORE, ()),
     "dedupe_enriched_store": (lambda s, f: store.dedupe_enriched_store_job(s, f), R.STORE_COPY_GROUPS, ()),
     "upsert_enriched_store": (store.upsert_enriched_store_job, R.UPSERTED_STORE, ()),
+    "channel_quality_report": (reports.channel_quality_report_job, R.CHANNEL_QUALITY, ()),
+    "store_rescore_impact": (reports.store_rescore_impact_job, R.RESCORE_IMPACT, ()),
 }
 
 
