@@ -37,7 +37,7 @@ def split_valid_invalid(checked: DataFrame, valid_root: str, quarantine_root: st
     try:
         valid = storage.write_version(checked.where(F.col("is_valid")).drop("errors", "is_valid", "value"), valid_root)
         quarantine = storage.write_version(
-            checked.where(~F.col("is_valid")).select("msg_id", F.col("value").cast("string").alias("value"), "errors"),
+            checked.where(~F.col("is_valid")).select("msg_id", F.make_valid_utf8(F.col("value").cast("string")).alias("value"), "errors"),
             quarantine_root)
     finally:
         checked.unpersist()

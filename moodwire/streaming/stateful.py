@@ -123,7 +123,7 @@ def start_quarantine_split(spark: SparkSession, topic_location: str, valid_root:
         try:
             storage.write_batch(batch.where(F.col("is_valid")).drop("errors", "is_valid", "value"), valid_root, run, batch_id)
             storage.write_batch(batch.where(~F.col("is_valid")).select(
-                "msg_id", F.col("value").cast("string").alias("value"), "errors"), quarantine_root, run, batch_id)
+                "msg_id", F.make_valid_utf8(F.col("value").cast("string")).alias("value"), "errors"), quarantine_root, run, batch_id)
         finally:
             batch.unpersist()
 
