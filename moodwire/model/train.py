@@ -28,8 +28,11 @@ TEXT_IN = "__text"
 
 
 def with_label(rows: DataFrame) -> DataFrame:
-    """Class 1 for positive, 0 for negative."""
-    return rows.withColumn(LABEL, F.when(F.col("label") == "positive", 1.0).otherwise(0.0))
+    """Class 1 for positive, 0 for negative; a few-partition input is spread over the cores
+    first, since every optimiser iteration is a pass over these rows."""
+    from moodwire.tables import spread
+
+    return spread(rows).withColumn(LABEL, F.when(F.col("label") == "positive", 1.0).otherwise(0.0))
 
 
 def split_by_row(rows: DataFrame, key: str, seed: int = 0, holdout_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
