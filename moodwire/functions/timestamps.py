@@ -33,3 +33,13 @@ def iso_utc(ts: Column) -> Column:
     """Render an instant as ``YYYY-MM-DDTHH:MM:SS.ffffff+00:00`` whatever the session time zone."""
     wall = F.to_utc_timestamp(ts, F.current_timezone())
     return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The instant starting the UTC clock hour that holds ``ts``, whatever the session time zone."""
+    return F.from_utc_timestamp(F.date_trunc("hour", F.to_utc_timestamp(ts, F.current_timezone())), F.current_timezone())

@@ -11,6 +11,8 @@ from moodwire.functions.timestamps import parse_event_time
 DEFAULT_CHANNEL = "app"
 RAW_ERRORS = ("missing_event_id", "missing_customer_id", "missing_text", "bad_timestamp")
 ENRICHED_ERRORS = RAW_ERRORS + ("bad_label", "bad_score", "bad_confidence", "missing_model_version")
+CHURN_ERRORS = ("bad_churn_score", "bad_churn_label")
+CHURN_LABELS = ("low", "medium", "high")
 
 
 def _errors(checks: list[tuple[str, Column]]) -> Column:
@@ -48,4 +50,10 @@ def validate_enriched_events(docs: DataFrame) -> DataFrame:
         ("bad_confidence", conf.isNull() | F.isnan(conf) | (conf < 0) | (conf > 1)),
         ("missing_model_version", F.col("model_version").isNull()),
     ]
+    # The churn fields are declared by the event schema; they are checked only when present.
+    if "churn_risk_score" in docs.columns:
+        c = F.col("churn_risk_score")
+        checks.append(("bad_churn_score", c.isNull() | F.isnan(c) | (c < 0) | (c > 1)))
+    if "churn_risk_label" in docs.columns:
+        checks.append(("bad_churn_label", ~F.coalesce(F.col("churn_risk_label").isin(*CHURN_LABELS), F.lit(False))))
     return docs.withColumn("errors", _errors(checks)).withColumn("is_valid", F.size("errors") == 0)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.timestamps import utc_date, utc_hour
+
 from moodwire.model.stored import DEFAULT_VERSION
 from moodwire.operators.validate import validate_raw_events
 from moodwire.plans.common import decoded_messages, valid_enriched_events
@@ -25,7 +27,7 @@ def daily_sentiment_trend_job(spark: SparkSession, folder: str, version: str = D
     """Per UTC day of event time and label: count and share of the day. The window runs over the
     aggregated rows (at most three per day), not over events."""
     ev = valid_enriched_events(spark, folder, version)
-    per = ev.groupBy(F.to_date("event_time").alias("day"), "sentiment_label").agg(F.count(F.lit(1)).alias("events"))
+    per = ev.groupBy(utc_date(F.col("event_time")).alias("day"), "sentiment_label").agg(F.count(F.lit(1)).alias("events"))
     day_total = F.sum("events").over(Window.partitionBy("day"))
     return per.withColumn("share", F.col("events") / day_total)
 
@@ -73,7 +75,7 @@ def approx_heavy_customers_job(spark: SparkSession, folder: str, min_share: floa
 
 def error_rate_by_hour_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "enriched_docs")
-    return (docs.groupBy(F.date_trunc("hour", "stored_at").alias("hour")).agg(
+    return (docs.groupBy(utc_hour(F.col("stored_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("docs"),
         F.count(F.when(F.col("model_version") == "error", 1)).alias("error_docs"))
         .withColumn("error_share", F.col("error_docs") / F.col("docs")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.functions.timestamps import utc_date
+
 from moodwire import storage
 from moodwire.operators.validate import validate_raw_events, validate_enriched_events
 from moodwire.plans.common import decoded_messages
@@ -84,7 +86,7 @@ def event_lateness_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     d = validate_raw_events(decoded_messages(spark, folder, keep=("broker_ts",)))
     late_us = F.unix_micros("broker_ts") - F.unix_micros("event_time")
     hour_us = 3_600_000_000
-    return (d.groupBy(F.to_date(F.col("broker_ts")).alias("broker_day")).agg(
+    return (d.groupBy(utc_date(F.col("broker_ts")).alias("broker_day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("event_time").alias("timed"),
         F.count(F.when(late_us > hour_us, 1)).alias("late_1h"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from moodwire.functions.timestamps import utc_hour
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import storage
@@ -54,7 +56,7 @@ def start_sentiment_counts_by_hour(spark: SparkSession, topic_location: str, mod
     """Running counts per (event-time hour, label) over valid events; no event is dropped for
     being late, so state is one row per hour and label, and each batch rewrites the result."""
     ev = valid_enriched_stream(spark, topic_location, model, **source)
-    counts = ev.groupBy(F.date_trunc("hour", "event_time").alias("hour"), "sentiment_label").agg(
+    counts = ev.groupBy(utc_hour(F.col("event_time")).alias("hour"), "sentiment_label").agg(
         F.count(F.lit(1)).alias("events"))
     return start(counts, checkpoint, ReplaceResult(result_root), "complete", available_now)
 

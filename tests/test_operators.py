@@ -157,3 +157,26 @@ def test_three_way_rule_and_fallback(spark, p, pos, neg, label, score, conf):
     assert (r.sentiment_label, r.sentiment_score) == (label, score)
     assert abs(r.confidence - conf) < 1e-6
     assert r.model_version == ("error" if p is None or p != p else "v1")
+
+
+def test_churn_fields_checked_when_present(spark):
+    from moodwire.operators.validate import validate_enriched_events
+
+    docs = spark.createDataFrame(  # made-up stored documents
+        [("e", "c", "t", "2026-05-01T00:00:00Z", "neutral", 0, 0.5, "v", 0.2, "low"),
+         ("e", "c", "t", "2026-05-01T00:00:00Z", "neutral", 0, 0.5, "v", 1.5, "severe")],
+        "event_id string, customer_id string, text string, timestamp_utc string, sentiment_label string, "
+        "sentiment_score int, confidence double, model_version string, churn_risk_score double, churn_risk_label string")
+    errs = [r.errors for r in validate_enriched_events(docs).collect()]
+    assert sorted(errs, key=len) == [[], ["bad_churn_score", "bad_churn_label"]]
+
+
+def test_corpus_text_files(spark, scratch):
+    from moodwire.sources.corpus import read_corpus_text, scan_labeled_text
+
+    # Made-up corpus text written as raw bytes, with a broken UTF-8 sequence on one line.
+    spark.createDataFrame([(bytearray(b"__label__2 good\n__label__1 bad\xff line\n"),)], "b binary") \
+        .selectExpr("cast(b as string) as value").coalesce(1).write.text(scratch + "/corpus")
+    lines = read_corpus_text(spark, scratch + "/corpus")
+    got = sorted(r.value for r in scan_labeled_text(lines).collect())
+    assert got == ["", "__label__1 bad line", "__label__2 good"]
