@@ -63,10 +63,10 @@ def approx_distinct_customers_by_channel_job(spark: SparkSession, folder: str, r
 
 def approx_heavy_customers_job(spark: SparkSession, folder: str, min_share: float = 0.02) -> DataFrame:
     """Customers sending at least ``min_share`` of the messages that name a customer. Counts are
-    exact (map-side combined); the total is one scalar from a separate aggregate."""
+    exact (map-side combined); the total is one scalar from a count of the same scan."""
     d = decoded_messages(spark, folder, keep=()).where(F.col("customer_id").isNotNull()).select("customer_id")
+    total = d.count()
     counts = d.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
     if total == 0:
         return counts.select("customer_id", F.lit(0.0).alias("share")).limit(0)
     return counts.where(F.col("n") >= F.lit(min_share * total)).select(
