@@ -24,6 +24,9 @@ RAW_EVENT_SCHEMA = StructType([
 ])
 RAW_EVENT_FIELDS = [f.name for f in RAW_EVENT_SCHEMA.fields]
 
+# JSON as the standard defines it: single-quoted strings are not accepted.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 # Channels a review lacking one may be given (social is documented but never drawn).
 FILL_CHANNELS = ("app", "web", "email", "callcenter")
 DEFAULT_SOURCE = "amazon_reviews_stream"
@@ -104,7 +107,7 @@ def decode_events(messages: DataFrame, value_col: str = "value", keep: list[str]
     member that is not an object is null without affecting the other fields.
     """
     text = F.col(value_col).cast("string")
-    parsed = F.when(F.is_valid_utf8(text), F.from_json(text, RAW_EVENT_SCHEMA))
+    parsed = F.when(F.is_valid_utf8(text), F.from_json(text, RAW_EVENT_SCHEMA, STRICT_JSON))
     keep = [c for c in messages.columns if c != value_col] if keep is None else keep
     # The one-element inline parses each message exactly once: the optimizer cannot push a
     # later filter on the decoded fields below a generator and re-inline the parse into it.

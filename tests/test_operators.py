@@ -180,3 +180,8 @@ def test_corpus_text_files(spark, scratch):
     lines = read_corpus_text(spark, scratch + "/corpus")
     got = sorted(r.value for r in scan_labeled_text(lines).collect())
     assert got == ["", "__label__1 bad line", "__label__2 good"]
+
+
+def test_single_quoted_json_is_malformed(spark):
+    df = spark.createDataFrame([(1, b"{'event_id':'e'}")], "msg_id long, value binary")  # made-up bad message
+    assert decode_events(df, keep=["msg_id"]).first().event_id is None
