@@ -24,8 +24,8 @@ RAW_EVENT_SCHEMA = StructType([
 ])
 RAW_EVENT_FIELDS = [f.name for f in RAW_EVENT_SCHEMA.fields]
 
-# JSON as the standard defines it: single-quoted strings are not accepted.
-STRICT_JSON = {"allowSingleQuotes": "false"}
+# JSON as the standard defines it: no single-quoted strings, no bare NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Channels a review lacking one may be given (social is documented but never drawn).
 FILL_CHANNELS = ("app", "web", "email", "callcenter")
