@@ -99,9 +99,6 @@ def score(df: DataFrame, model: StoredModel, text_col: str = "text", keep_p_pos:
 
     ``prefix`` names the new columns ``<prefix>p_pos`` etc., so two models can score one table.
     """
-    from moodwire.tables import spread
-
-    df = spread(df)
     w = model.weights()
     tok = "__mw_tokens"
     b = F.lit(model.num_buckets)

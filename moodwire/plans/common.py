@@ -10,17 +10,17 @@ from moodwire.operators.corpus import decode_lines, parse_labeled_lines
 from moodwire.operators.enrich import enrich_events
 from moodwire.operators.events import decode_events
 from moodwire.operators.validate import validate_raw_events
-from moodwire.tables import read_table
+from moodwire.tables import read_spread
 
 
 def decoded_messages(spark: SparkSession, folder: str, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """raw_messages decoded into the six event fields, one row per message."""
-    return decode_events(read_table(spark, folder, "raw_messages"), keep=list(keep))
+    return decode_events(read_spread(spark, folder, "raw_messages"), keep=list(keep))
 
 
 def parsed_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """corpus_lines parsed into (line_id, text, label)."""
-    lines = read_table(spark, folder, "corpus_lines").select("line_id", "line")
+    lines = read_spread(spark, folder, "corpus_lines").select("line_id", "line")
     return parse_labeled_lines(decode_lines(lines))
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from moodwire.sinks import csv as csv_sink
 from moodwire.sinks import topic as topic_sink
 from moodwire.sources.corpus import read_corpus_table, scan_labeled_text
 from moodwire.sources.reviews import read_review_csv
-from moodwire.tables import read_table, table_path
+from moodwire.tables import read_spread, read_table, table_path
 
 DEFAULT_SAMPLE_N = 50_000
 
@@ -32,7 +30,7 @@ def parse_labeled_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_label_balance_job(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus_label_balance(read_table(spark, folder, "corpus_lines"))
+    return corpus_label_balance(read_spread(spark, folder, "corpus_lines"))
 
 
 def sample_fixed_size_job(spark: SparkSession, folder: str, n: int = DEFAULT_SAMPLE_N, seed: int = 0) -> DataFrame:
@@ -67,7 +65,7 @@ def sink_sample_csv_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---- reviews to events --------------------------------------------------------------------
 
 def clean_review_text_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_review_text(read_table(spark, folder, "review_rows")).select("row_id", "text", "customer_id", "channel")
+    return clean_review_text(read_spread(spark, folder, "review_rows")).select("row_id", "text", "customer_id", "channel")
 
 
 def fill_customer_id_job(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
@@ -88,7 +86,7 @@ def review_events(reviews: DataFrame, key: str = "row_id", seed: int = 0, run_id
 
 
 def build_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    return review_events(read_table(spark, folder, "review_rows"))
+    return review_events(read_spread(spark, folder, "review_rows"))
 
 
 def encode_events_json_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from moodwire.functions.timestamps import utc_date, utc_hour
 from moodwire.model.stored import DEFAULT_VERSION
 from moodwire.operators.validate import validate_raw_events
 from moodwire.plans.common import decoded_messages, valid_enriched_events
-from moodwire.tables import read_table
+from moodwire.tables import read_spread, read_table
 
 
 def sentiment_by_channel_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
@@ -121,7 +121,7 @@ def store_rescore_impact_job(spark: SparkSession, folder: str, version: str = DE
     from moodwire.plans.common import stored_model
     from moodwire.model.stored import score
 
-    docs = read_table(spark, folder, "enriched_docs").select(
+    docs = read_spread(spark, folder, "enriched_docs").select(
         "text", F.col("model_version").alias("stored_version"), F.col("sentiment_label").alias("stored_label"))
     rescored = score(docs, stored_model(spark, folder, version), keep_p_pos=False)
     return rescored.groupBy("stored_version", "stored_label", F.col("sentiment_label").alias("new_label")).agg(

@@ -12,19 +12,19 @@ from moodwire.model.stored import DEFAULT_VERSION, load_stored_model, score
 from moodwire.operators.events import clean_review_text
 from moodwire.plans.common import enriched_messages, parsed_corpus, stored_model
 from moodwire.session import new_run_dir
-from moodwire.tables import read_table
+from moodwire.tables import read_spread, read_table
 
 PREDICTION = ["sentiment_label", "sentiment_score", "confidence", "model_version"]
 
 
 def score_texts_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
-    rows = read_table(spark, folder, "review_rows").select("row_id", "text")
+    rows = read_spread(spark, folder, "review_rows").select("row_id", "text")
     return score(rows, stored_model(spark, folder, version), keep_n_tokens=True).select(
         "row_id", "n_tokens", "p_pos", *PREDICTION)
 
 
 def score_shared_documents_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_spread(spark, folder, "documents").select("doc_id", "text")
     return score(docs, stored_model(spark, folder, version), keep_n_tokens=True).select(
         "doc_id", "n_tokens", "p_pos", *PREDICTION)
 
@@ -45,7 +45,7 @@ def vectorize_text_job(spark: SparkSession, folder: str, version: str = DEFAULT_
     meta = read_table(spark, folder, "model_versions").where(F.col("model_version") == version).first()
     if meta is None:
         raise LookupError(f"model version {version!r} is not stored")
-    return vectorize(read_table(spark, folder, "review_rows").select("row_id", "text"), "row_id", int(meta["num_buckets"]))
+    return vectorize(read_spread(spark, folder, "review_rows").select("row_id", "text"), "row_id", int(meta["num_buckets"]))
 
 
 def score_prediction_requests(spark: SparkSession, requests: DataFrame, model_versions: DataFrame,
@@ -61,7 +61,7 @@ def score_prediction_requests(spark: SparkSession, requests: DataFrame, model_ve
 
 
 def score_prediction_requests_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
-    req = read_table(spark, folder, "review_rows").select("row_id", "text", "customer_id")
+    req = read_spread(spark, folder, "review_rows").select("row_id", "text", "customer_id")
     return score_prediction_requests(spark, req, read_table(spark, folder, "model_versions"),
                                      read_table(spark, folder, "hash_weights"),
                                      new_run_dir(spark, "prediction_rejects"), version)
@@ -70,7 +70,7 @@ def score_prediction_requests_job(spark: SparkSession, folder: str, version: str
 def model_version_comparison_job(spark: SparkSession, folder: str, version_a: str = DEFAULT_VERSION,
                                  version_b: str = "hash-lr-v2") -> DataFrame:
     """How two stored models label the same cleaned review texts."""
-    rows = clean_review_text(read_table(spark, folder, "review_rows")).select("row_id", "text")
+    rows = clean_review_text(read_spread(spark, folder, "review_rows")).select("row_id", "text")
     a = score(rows, stored_model(spark, folder, version_a), keep_p_pos=False, prefix="a_")
     b = score(a, stored_model(spark, folder, version_b), keep_p_pos=False, prefix="b_")
     return b.groupBy(F.col("a_sentiment_label").alias("label_a"), F.col("b_sentiment_label").alias("label_b")).agg(

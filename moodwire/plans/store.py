@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from moodwire.model.stored import DEFAULT_VERSION, score
 from moodwire.operators.enrich import ENRICHED_FIELDS, enrich_events
-from moodwire.operators.events import RAW_EVENT_FIELDS, decode_events
-from moodwire.plans.common import decoded_messages, enriched_messages, stored_model
+from moodwire.operators.events import decode_events
+from moodwire.plans.common import enriched_messages, stored_model
 from moodwire.plans.intake import review_events
 from moodwire.plans.topic import dedupe_raw_events_job
 from moodwire.session import new_run_dir
 from moodwire.sinks import store as store_sink
 from moodwire.sinks import topic as topic_sink
 from moodwire.sources.topic import read_topic_history
-from moodwire.tables import read_table, table_path
+from moodwire.tables import read_spread, table_path
 
 PREDICTION = ["sentiment_label", "sentiment_score", "confidence", "model_version"]
 
@@ -48,7 +48,7 @@ def rescore_enriched_store(docs: DataFrame, model, store_root: str) -> str:
 
 def rescore_enriched_store_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
     root = new_run_dir(spark, "rescored_store")
-    rescore_enriched_store(read_table(spark, folder, "enriched_docs"), stored_model(spark, folder, version), root)
+    rescore_enriched_store(read_spread(spark, folder, "enriched_docs"), stored_model(spark, folder, version), root)
     return store_sink.current_store(spark, root).select("_id", "event_id", *PREDICTION)
 
 
@@ -66,7 +66,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def dedupe_enriched_store_job(spark: SparkSession, folder: str) -> DataFrame:
-    groups = copy_groups(read_table(spark, folder, "enriched_docs"))
+    groups = copy_groups(read_spread(spark, folder, "enriched_docs"))
     root = new_run_dir(spark, "deduplicated_store")
     store_sink.replace_store(groups, root)
     return store_sink.current_store(spark, root).select(
@@ -84,7 +84,7 @@ def upsert_enriched_store(store: DataFrame, batch: DataFrame) -> DataFrame:
 
 def upsert_enriched_store_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
     batch = enrich_events(dedupe_raw_events_job(spark, folder), stored_model(spark, folder, version))
-    merged = upsert_enriched_store(read_table(spark, folder, "enriched_docs"), batch)
+    merged = upsert_enriched_store(read_spread(spark, folder, "enriched_docs"), batch)
     root = new_run_dir(spark, "upserted_store")
     store_sink.replace_store(merged, root)
     return store_sink.current_store(spark, root)
@@ -101,7 +101,7 @@ def enrich_review_table(spark: SparkSession, reviews: DataFrame, model_tables: s
 
 def enrich_review_table_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
     root = new_run_dir(spark, "review_store")
-    enrich_review_table(spark, read_table(spark, folder, "review_rows"), folder, root, version)
+    enrich_review_table(spark, read_spread(spark, folder, "review_rows"), folder, root, version)
     return store_sink.current_store(spark, root)
 
 
@@ -115,7 +115,7 @@ def sink_enriched_topic(docs: DataFrame, topic_location: str, fmt: str = "parque
 def sink_enriched_topic_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every stored document, then return each document's message with its _id beside
     it for checking (the published messages themselves never carry it)."""
-    docs = read_table(spark, folder, "enriched_docs")
+    docs = read_spread(spark, folder, "enriched_docs")
     location = new_run_dir(spark, "enriched_topic")
     sink_enriched_topic(docs, location)
     cols = [c for c in store_sink.ENRICHED_COLUMNS if c in docs.columns]

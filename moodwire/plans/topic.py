@@ -12,7 +12,7 @@ from moodwire.operators.validate import validate_raw_events, validate_enriched_e
 from moodwire.plans.common import decoded_messages
 from moodwire.session import new_run_dir
 from moodwire.sources.topic import read_topic_history
-from moodwire.tables import read_table, table_path
+from moodwire.tables import read_spread, read_table, table_path
 
 
 def scan_topic_history_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def validate_raw_events_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_enriched_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    return validate_enriched_events(read_table(spark, folder, "enriched_docs")).select("_id", "errors", "is_valid")
+    return validate_enriched_events(read_spread(spark, folder, "enriched_docs")).select("_id", "errors", "is_valid")
 
 
 def split_valid_invalid(checked: DataFrame, valid_root: str, quarantine_root: str) -> tuple[str, str]:

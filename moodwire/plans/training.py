@@ -13,7 +13,7 @@ from moodwire.model import train as T
 from moodwire.model.stored import DEFAULT_VERSION
 from moodwire.plans.common import decoded_messages, parsed_corpus
 from moodwire.session import new_run_dir
-from moodwire.tables import read_table
+from moodwire.tables import read_spread, read_table
 
 TRAINED_VERSION = "spark-lr-v1"
 
@@ -51,7 +51,7 @@ def _trained(spark: SparkSession, folder: str, seed: int = 0) -> T.SentimentMode
 
 def predict_probability_job(spark: SparkSession, folder: str) -> DataFrame:
     model = _trained(spark, folder)
-    rows = read_table(spark, folder, "review_rows").select("row_id", "text")
+    rows = read_spread(spark, folder, "review_rows").select("row_id", "text")
     scored = T.p_pos_of(model.pipeline.transform(rows))
     return scored.select("row_id", (F.lit(1.0) - F.col("p_pos")).alias("p_neg"), "p_pos")
 
@@ -63,7 +63,7 @@ def model_save_load_job(spark: SparkSession, folder: str) -> DataFrame:
     model.save(path)
     fresh = spark.newSession()
     loaded = T.SentimentModel.load(fresh, path)
-    rows = read_table(spark, folder, "review_rows").select("row_id", "text")
+    rows = read_spread(spark, folder, "review_rows").select("row_id", "text")
     a = model.score(rows).select("row_id", F.col("p_pos").alias("p_pos_saved"), F.col("sentiment_label").alias("label_saved"))
     b = loaded.score(rows).select("row_id", F.col("p_pos").alias("p_pos_loaded"),
                                   F.col("sentiment_label").alias("label_loaded"), "model_version")

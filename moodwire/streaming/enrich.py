@@ -15,6 +15,7 @@ from moodwire.sinks import store as store_sink
 from moodwire.sinks import topic as topic_sink
 from moodwire.sources.topic import read_topic_stream
 from moodwire.streaming.common import RunKey, start
+from moodwire.tables import spread
 
 METRICS_SCHEMA = "batch_id bigint, sink string, rows bigint"
 
@@ -57,7 +58,7 @@ class EnrichBatch:
             return
         spark = batch.sparkSession
         run = self.key.get(spark)
-        enriched = enrich_events(batch, self.model).select(*ENRICHED_FIELDS).persist()
+        enriched = enrich_events(spread(batch), self.model).select(*ENRICHED_FIELDS).persist()
         failures, written = [], []
         try:
             rows = enriched.count()

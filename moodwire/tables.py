@@ -15,12 +15,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input over the cluster's cores when its scan gives fewer partitions
-    than that (small files, one Parquet row group). Large inputs already come in at least that
-    many splits and pass through untouched, so this never adds a shuffle at scale."""
+    """Round-robin a table scan over the cluster's cores when it gives fewer partitions than
+    that (small files, one Parquet row group). Large inputs already come in at least that many
+    splits and pass through untouched, so this never adds a shuffle at scale.
+
+    Call it on a scan (or a projection or filter of one): the split count is then known from
+    file metadata without running anything. Filters and column pruning still reach the scan.
+    """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` for tables whose rows carry per-row work (text to tokenise or parse)."""
+    return spread(read_table(spark, folder, name))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from moodwire import storage
 from moodwire.model.stored import load_from_tables
 from moodwire.operators.enrich import enrich_with_external_scorer
-from moodwire.operators.events import decode_events
 from moodwire.sinks import csv as csv_sink
 from moodwire.sinks import store as store_sink
 from moodwire.streaming import enrich as E
