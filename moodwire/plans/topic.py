@@ -101,5 +101,6 @@ def find_unstored_events_job(spark: SparkSession, folder: str) -> DataFrame:
     per_id = d.groupBy("event_id").agg(F.count(F.lit(1)).alias("messages"),
                                        F.min("broker_ts").alias("first_broker_ts"),
                                        F.max("broker_ts").alias("last_broker_ts"))
-    stored = read_table(spark, folder, "enriched_docs").select("event_id").where(F.col("event_id").isNotNull())
+    # Distinct ids collapse a replayed (hot) id map-side; the join reuses that partitioning.
+    stored = read_table(spark, folder, "enriched_docs").select("event_id").where(F.col("event_id").isNotNull()).distinct()
     return per_id.join(stored, "event_id", "left_anti")
