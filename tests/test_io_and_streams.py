@@ -111,3 +111,36 @@ def test_restart_adds_only_new_files_and_skips_empty_batches(spark, sf0001, scra
     assert store_sink.read_store(spark, st).count() == msgs.count()
     # The empty restart left no batch folder behind.
     assert len(storage.committed_batch_paths(spark, st)) == 2
+
+
+def test_versions_switch_only_on_commit(spark, scratch):
+    root = scratch + "/table"
+    storage.write_version(spark.range(3), root)
+    newest = storage.write_version(spark.range(5), root)
+    assert storage.read_current(spark, root).count() == 5
+    # A newer folder without Spark's commit marker (a writer that died) is not visible.
+    spark.range(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(root + "/v99999999999999999999-dead")
+    assert not storage.is_committed(spark, root + "/v99999999999999999999-dead")
+    assert storage.current_version(spark, root) == newest
+
+
+def test_latest_offsets_skip_existing_files(spark, sf0001, scratch):
+    import time
+
+    from moodwire.sources.topic import read_topic_stream
+    from moodwire.streaming.common import start
+    from moodwire.streaming.stateful import WriteBatches
+
+    msgs = read_table(spark, sf0001, "raw_messages")
+    topic = scratch + "/topic"
+    msgs.where("partition = 0").coalesce(1).write.mode("append").parquet(topic)
+    time.sleep(1.5)
+    stream = read_topic_stream(spark, topic, starting_offsets="latest").select("partition", "offset")
+    time.sleep(1.5)
+    msgs.where("partition = 1").coalesce(1).write.mode("append").parquet(topic)
+    q = start(stream, scratch + "/cp", WriteBatches(scratch + "/out", scratch + "/cp"), available_now=True)
+    q.awaitTermination()
+    got = storage.read_batches(spark, scratch + "/out", "partition int, offset bigint, batch_id bigint")
+    assert {r.partition for r in got.collect()} == {1}
+    assert got.count() == msgs.where("partition = 1").count()
