@@ -23,6 +23,8 @@ def publish(values: DataFrame, location: str, fmt: str = "parquet", topic: str =
     batch replaces its own earlier write. Returns the folder written, if any.
     """
     msgs = as_messages(values).withColumn("topic", F.lit(topic))
+    if fmt == "text":  # one message value per line; values must not hold raw line breaks
+        msgs = values.select(F.col("value").cast("string").alias("value"))
     if fmt == "kafka":
         (msgs.select("key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", location).option("topic", topic)
@@ -37,12 +39,19 @@ def read_published(spark: SparkSession, location: str, fmt: str = "parquet") ->
     """Messages of a folder topic written by ``publish``: every committed publish, and of
     per-batch publishes the newest attempt of each batch."""
     schema = "key binary, value binary, topic string"
-    parts = [spark.read.format(fmt).schema(schema).load(p)
-             for p in [f"{location.rstrip('/')}/{v}" for v in storage.list_dirs(spark, location, "v")]
+
+    def load(paths):
+        if fmt == "text":
+            return spark.read.text(paths).select(F.lit(None).cast("binary").alias("key"),
+                                                 F.col("value").cast("binary").alias("value"),
+                                                 F.lit(None).cast("string").alias("topic"))
+        return spark.read.format(fmt).schema(schema).load(paths)
+
+    parts = [load(p) for p in [f"{location.rstrip('/')}/{v}" for v in storage.list_dirs(spark, location, "v")]
              if storage.is_committed(spark, p)]
     batches = storage.committed_batch_paths(spark, location)
     if batches:
-        parts.append(spark.read.format(fmt).schema(schema).load(batches))
+        parts.append(load(batches))
     if not parts:
         return spark.createDataFrame([], schema)
     out = parts[0]

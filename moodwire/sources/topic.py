@@ -1,8 +1,9 @@
 """Review topics as Spark tables and streams.
 
-A topic is either a Kafka topic (``fmt="kafka"``, connector on the classpath) or a folder of
-Parquet files standing in for one, each row one message with the columns of the Kafka source
-(topic, partition, offset, broker time, key, value). Both give the same columns:
+A topic is a Kafka topic (``fmt="kafka"``, connector on the classpath), a folder of Parquet
+files standing in for one, each row one message with the columns of the Kafka source (topic,
+partition, offset, broker time, key, value), or a folder of text files with one message value
+per line (``fmt="text"``, e.g. JSON lines). Both give the same columns:
 ``topic, partition, offset, broker_ts, key, value``; a column a stand-in file lacks is null.
 """
 
@@ -51,6 +52,8 @@ def read_topic_history(spark: SparkSession, location: str, fmt: str = "parquet",
               .options(**_kafka_options(location, topic, options))
               .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
         return _normalise(df)
+    if fmt == "text":
+        return _normalise(spark.read.options(**(options or {})).text(location))
     return _normalise(spark.read.format(fmt).options(**(options or {})).load(location), keep)
 
 
@@ -70,7 +73,9 @@ def read_topic_stream(spark: SparkSession, location: str, fmt: str = "parquet",
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return _normalise(reader.load())
-    reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if fmt != "text":  # a text topic is one message value per line
+        reader = reader.schema(schema)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     df = reader.load(stream_path(spark, location))

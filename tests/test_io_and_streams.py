@@ -144,3 +144,25 @@ def test_latest_offsets_skip_existing_files(spark, sf0001, scratch):
     got = storage.read_batches(spark, scratch + "/out", "partition int, offset bigint, batch_id bigint")
     assert {r.partition for r in got.collect()} == {1}
     assert got.count() == msgs.where("partition = 1").count()
+
+
+def test_json_lines_topic_round_trip(spark, sf0001, scratch):
+    from moodwire.operators.events import RAW_EVENT_FIELDS, decode_events, encode_json
+    from moodwire.plans.intake import review_events
+    from moodwire.sinks.topic import publish, read_published
+    from moodwire.sources.topic import read_topic_stream
+    from moodwire.streaming.common import start
+    from moodwire.streaming.stateful import WriteBatches
+
+    events = review_events(read_table(spark, sf0001, "review_rows"), run_id="t").persist()
+    publish(encode_json(events, RAW_EVENT_FIELDS), scratch + "/topic", fmt="text")
+    back = decode_events(read_published(spark, scratch + "/topic", fmt="text"), keep=[])
+    def key(r):
+        return (r.event_id, r.text)
+
+    assert sorted(map(key, back.collect())) == sorted(map(key, events.collect()))
+    stream = decode_events(read_topic_stream(spark, scratch + "/topic/*", fmt="text", starting_offsets="earliest"), keep=[])
+    start(stream, scratch + "/cp", WriteBatches(scratch + "/out", scratch + "/cp"), available_now=True).awaitTermination()
+    schema = "event_id string, customer_id string, text string, channel string, timestamp_utc string, " \
+             "metadata map<string,string>, batch_id bigint"
+    assert storage.read_batches(spark, scratch + "/out", schema).count() == events.count()
