@@ -289,3 +289,12 @@ RESCORE_IMPACT = f"""WITH {scored_cte('enriched_docs', '_id')}
 SELECT d.model_version AS stored_version, d.sentiment_label AS stored_label, s.sentiment_label AS new_label,
        count(*) AS documents
 FROM enriched_docs d JOIN scored s ON s._k = d._id GROUP BY ALL"""
+
+RECONCILIATION_PER_ARRIVAL_DAY = f"""WITH {DECODED_CTE},
+per AS (SELECT (broker_ts AT TIME ZONE 'UTC')::DATE AS broker_day, event_id, count(*) AS n
+        FROM decoded WHERE event_id IS NOT NULL GROUP BY ALL),
+st AS (SELECT DISTINCT event_id FROM enriched_docs WHERE event_id IS NOT NULL)
+SELECT broker_day, sum(n)::BIGINT AS messages, count(*) AS events,
+       count(*) FILTER (WHERE st.event_id IS NOT NULL) AS stored_events,
+       count(*) FILTER (WHERE st.event_id IS NULL) AS unstored_events
+FROM per LEFT JOIN st USING (event_id) GROUP BY broker_day"""

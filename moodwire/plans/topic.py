@@ -104,3 +104,18 @@ def find_unstored_events_job(spark: SparkSession, folder: str) -> DataFrame:
     # Distinct ids collapse a replayed (hot) id map-side; the join reuses that partitioning.
     stored = read_table(spark, folder, "enriched_docs").select("event_id").where(F.col("event_id").isNotNull()).distinct()
     return per_id.join(stored, "event_id", "left_anti")
+
+
+def store_vs_topic_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC arrival day: messages with an event id, their distinct ids, and how many of those
+    ids the store holds or lacks. Both sides are reduced to distinct ids before the join."""
+    d = decoded_messages(spark, folder, keep=("broker_ts",)).where(F.col("event_id").isNotNull())
+    per_day_id = d.groupBy(utc_date(F.col("broker_ts")).alias("broker_day"), "event_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    stored = (read_table(spark, folder, "enriched_docs").where(F.col("event_id").isNotNull())
+              .select("event_id").distinct().withColumn("stored", F.lit(True)))
+    joined = per_day_id.join(stored, "event_id", "left")
+    return joined.groupBy("broker_day").agg(
+        F.sum("n").alias("messages"), F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("stored"), 1)).alias("stored_events"),
+        F.count(F.when(F.col("stored").isNull(), 1)).alias("unstored_events"))

@@ -27,6 +27,7 @@ CASES = {
     "metadata_source_counts": (topic.metadata_source_counts_job, R.MESSAGES_PER_SOURCE_AND_CHANNEL, ()),
     "event_lateness_profile": (topic.event_lateness_profile_job, R.LATENESS_PER_ARRIVAL_DAY, ()),
     "find_unstored_events": (topic.find_unstored_events_job, R.UNSTORED_EVENTS, ()),
+    "store_vs_topic_reconciliation": (topic.store_vs_topic_reconciliation_job, R.RECONCILIATION_PER_ARRIVAL_DAY, ()),
     "score_texts": (scoring.score_texts_job, R.SCORED_REVIEW_TEXTS, ()),
     "score_shared_documents": (scoring.score_shared_documents_job, R.SCORED_DOCUMENTS, ()),
     "vectorize_text": (scoring.vectorize_text_job, R.HASHED_TOKEN_COUNTS, ()),
