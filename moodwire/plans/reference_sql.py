@@ -298,3 +298,14 @@ SELECT broker_day, sum(n)::BIGINT AS messages, count(*) AS events,
        count(*) FILTER (WHERE st.event_id IS NOT NULL) AS stored_events,
        count(*) FILTER (WHERE st.event_id IS NULL) AS unstored_events
 FROM per LEFT JOIN st USING (event_id) GROUP BY broker_day"""
+
+CORPUS_TOKEN_POLARITY = f"""WITH {PARSED_CORPUS_CTE},
+tok AS (SELECT label, unnest({_tokens('text')}) AS token FROM parsed),
+c AS (SELECT token, count(*) FILTER (WHERE label = 'positive') AS c_pos, count(*) FILTER (WHERE label = 'negative') AS c_neg
+      FROM tok GROUP BY token HAVING count(*) >= 5),
+t AS (SELECT sum(c_pos) AS p, sum(c_neg) AS n, count(*) AS v FROM c),
+s AS (SELECT c.*, ln((c_pos + 1) / (p + v)) - ln((c_neg + 1) / (n + v)) AS log_odds FROM c, t),
+r AS (SELECT 'positive' AS label, row_number() OVER (ORDER BY log_odds DESC, token) AS rank, * FROM s
+      UNION ALL
+      SELECT 'negative', row_number() OVER (ORDER BY log_odds ASC, token), * FROM s)
+SELECT label, rank::INT AS rank, token, c_pos, c_neg, log_odds FROM r WHERE rank <= 25"""

@@ -35,6 +35,7 @@ CASES = {
     "model_version_comparison": (scoring.model_version_comparison_job, R.MODEL_AGREEMENT, ()),
     "evaluate_model_on_corpus": (scoring.evaluate_model_on_corpus_job, R.CORPUS_CONFUSION, ()),
     "threshold_sweep": (scoring.threshold_sweep_job, R.THRESHOLD_SWEEP_COUNTS, ()),
+    "corpus_token_polarity": (scoring.corpus_token_polarity_job, R.CORPUS_TOKEN_POLARITY, ()),
     "sentiment_by_channel": (reports.sentiment_by_channel_job, R.SENTIMENT_PER_CHANNEL, ()),
     "daily_sentiment_trend": (reports.daily_sentiment_trend_job, R.DAILY_SENTIMENT_SHARES, ()),
     "customer_sentiment_summary": (reports.customer_sentiment_summary_job, R.CUSTOMER_SENTIMENT_SUMMARIES, ()),
