@@ -105,6 +105,10 @@ def reviews_to_raw_topic(spark: SparkSession, review_path: str, topic_location:
     A missing input is an error. Returns the number of events sent."""
     if review_format == "csv":
         reviews = read_review_csv(spark, review_path)
+        if "row_id" not in reviews.columns:
+            # Files without a key: the row's position in its file split keys it (stable for
+            # the same files, so a recomputed task derives the same ids).
+            reviews = reviews.withColumn("row_id", F.monotonically_increasing_id())
     else:
         reviews = spark.read.parquet(review_path)
         cols = set(reviews.columns)

@@ -48,6 +48,6 @@ def review_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.csv(folder)
-    key = [F.col("row_id").cast("long").alias("row_id")] if "row_id" in header_columns else []
-    return df.select(*key, *[(F.col(c) if c in header_columns else F.lit(None)).cast("string").alias(c)
-                             for c in REVIEW_COLUMNS])
+    key = F.col("row_id").cast("long") if "row_id" in header_columns else F.lit(None).cast("long")
+    return df.select(key.alias("row_id"), *[(F.col(c) if c in header_columns else F.lit(None)).cast("string").alias(c)
+                                            for c in REVIEW_COLUMNS])

@@ -166,3 +166,21 @@ def test_json_lines_topic_round_trip(spark, sf0001, scratch):
     schema = "event_id string, customer_id string, text string, channel string, timestamp_utc string, " \
              "metadata map<string,string>, batch_id bigint"
     assert storage.read_batches(spark, scratch + "/out", schema).count() == events.count()
+
+
+def test_review_csv_without_row_id(spark, scratch):
+    from moodwire.plans.intake import read_back_events, reviews_to_raw_topic
+    from moodwire.sinks.csv import write_csv_version
+    from moodwire.streaming.intake import start_reviews_to_raw_topic
+
+    rows = spark.createDataFrame([("good", None, None), ("good", None, None), ("bad", "C7", "web")],  # made-up reviews
+                                 "text string, customer_id string, channel string")
+    path = write_csv_version(rows.coalesce(1), scratch + "/csv")
+    assert reviews_to_raw_topic(spark, path, scratch + "/topic", review_format="csv") == 3
+    ev = read_back_events(spark, scratch + "/topic").collect()
+    assert len({e.event_id for e in ev}) == 3
+    q = start_reviews_to_raw_topic(spark, scratch + "/csv/*", scratch + "/topic2", scratch + "/cp", available_now=True,
+                                   header_columns=("text", "customer_id", "channel"))
+    q.awaitTermination()
+    ev2 = read_back_events(spark, scratch + "/topic2").collect()
+    assert len(ev2) == 3 and len({e.event_id for e in ev2}) == 3
