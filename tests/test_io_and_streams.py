@@ -184,3 +184,22 @@ def test_review_csv_without_row_id(spark, scratch):
     q.awaitTermination()
     ev2 = read_back_events(spark, scratch + "/topic2").collect()
     assert len(ev2) == 3 and len({e.event_id for e in ev2}) == 3
+
+
+def test_command_line_entry_points(spark, sf0001, scratch, capsys):
+    import json
+
+    from moodwire.cli import main
+
+    assert main(["sample-csv", "--corpus", f"{sf0001}/corpus_lines.parquet", "--out", scratch + "/sample",
+                 "--n", "25", "--seed", "3"]) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out["rows"] == 25
+    assert main(["score-requests", "--requests", f"{sf0001}/review_rows.parquet", "--models", sf0001,
+                 "--out", scratch + "/answers", "--rejects", scratch + "/rejects"]) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    rows = read_table(spark, sf0001, "review_rows")
+    assert out["answers"] == rows.where("text IS NOT NULL").count()
+    assert storage.read_current(spark, scratch + "/rejects").count() == rows.where("text IS NULL").count()
+    with pytest.raises(Exception):
+        main(["sample-csv", "--corpus", scratch + "/missing", "--out", scratch + "/s2"])
