@@ -31,6 +31,18 @@ class RunKey:
         return self.value
 
 
+def starting_offsets_for(spark: SparkSession, checkpoint: str, starting_offsets: str) -> str:
+    """The starting position to ask the source for. Once the checkpoint exists the query
+    resumes from its committed offsets; a folder topic's file log already holds every file seen
+    before, so the time filter of ``latest`` must not apply again (it would skip files that
+    arrived while the query was stopped)."""
+    from moodwire import storage
+
+    if storage.exists(spark, f"{checkpoint.rstrip('/')}/metadata"):
+        return "earliest"
+    return starting_offsets
+
+
 def require_checkpoint(checkpoint: str | None) -> str:
     if not checkpoint:
         raise ValueError("a checkpoint location is required")

@@ -14,7 +14,7 @@ from moodwire.operators.events import decode_events
 from moodwire.sinks import store as store_sink
 from moodwire.sinks import topic as topic_sink
 from moodwire.sources.topic import read_topic_stream
-from moodwire.streaming.common import RunKey, start
+from moodwire.streaming.common import RunKey, require_checkpoint, start, starting_offsets_for
 from moodwire.tables import spread
 
 METRICS_SCHEMA = "batch_id bigint, sink string, rows bigint"
@@ -92,6 +92,7 @@ def start_enrichment(spark: SparkSession, topic_location: str, model: StoredMode
                      **sink_options) -> StreamingQuery:
     """Consume the raw topic, enrich every micro-batch once and write it to the store and,
     if given, the enriched topic. Returns the running query."""
+    starting_offsets = starting_offsets_for(spark, require_checkpoint(checkpoint), starting_offsets)
     stream = raw_event_stream(spark, topic_location, fmt, starting_offsets, max_per_trigger, source_options)
     fn = EnrichBatch(model, checkpoint, store_root, enriched_topic, metrics_root, on_error, **sink_options)
     return start(stream, checkpoint, fn, "append", available_now, name=None)

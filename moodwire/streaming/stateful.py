@@ -18,7 +18,7 @@ from moodwire import storage
 from moodwire.model.stored import StoredModel
 from moodwire.operators.enrich import enrich_events
 from moodwire.operators.validate import validate_raw_events
-from moodwire.streaming.common import RunKey, start
+from moodwire.streaming.common import RunKey, start, starting_offsets_for
 from moodwire.streaming.enrich import raw_event_stream
 
 
@@ -47,6 +47,10 @@ class ReplaceResult:
         storage.write_version(batch.coalesce(1), self.root)
 
 
+def _resume(spark: SparkSession, checkpoint: str, source: dict) -> dict:
+    return {**source, "starting_offsets": starting_offsets_for(spark, checkpoint, source.get("starting_offsets", "latest"))}
+
+
 def valid_enriched_stream(spark: SparkSession, topic_location: str, model: StoredModel, **source) -> DataFrame:
     return enrich_events(validate_raw_events(raw_event_stream(spark, topic_location, **source)).where(F.col("is_valid")), model)
 
@@ -55,6 +59,7 @@ def start_sentiment_counts_by_hour(spark: SparkSession, topic_location: str, mod
                                    checkpoint: str, available_now: bool = False, **source) -> StreamingQuery:
     """Running counts per (event-time hour, label) over valid events; no event is dropped for
     being late, so state is one row per hour and label, and each batch rewrites the result."""
+    source = _resume(spark, checkpoint, source)
     ev = valid_enriched_stream(spark, topic_location, model, **source)
     counts = ev.groupBy(utc_hour(F.col("event_time")).alias("hour"), "sentiment_label").agg(
         F.count(F.lit(1)).alias("events"))
@@ -65,6 +70,7 @@ def start_customer_sentiment_totals(spark: SparkSession, topic_location: str, mo
                                     checkpoint: str, available_now: bool = False, **source) -> StreamingQuery:
     """Per-customer running totals (update mode: each batch emits only the customers it
     changed). ``customer_totals`` folds the updates into the current totals."""
+    source = _resume(spark, checkpoint, source)
     ev = enrich_events(raw_event_stream(spark, topic_location, **source), model).where(F.col("customer_id").isNotNull())
 
     def n(label: str):
@@ -87,6 +93,7 @@ def start_dedupe_events(spark: SparkSession, topic_location: str, out_root: str,
     """Drop repeated deliveries of an event id. Without ``watermark_delay`` every id seen is
     remembered (exact; state grows with distinct ids). With it, ids are remembered only that
     long past the broker-time watermark (``dropDuplicatesWithinWatermark``)."""
+    source = _resume(spark, checkpoint, source)
     ev = raw_event_stream(spark, topic_location, keep=("broker_ts",), **source).where(F.col("event_id").isNotNull())
     if watermark_delay:
         ev = ev.withWatermark("broker_ts", watermark_delay).dropDuplicatesWithinWatermark(["event_id"])
@@ -101,6 +108,7 @@ def start_windowed_sentiment(spark: SparkSession, topic_location: str, model: St
                              available_now: bool = False, **source) -> StreamingQuery:
     """Label counts per event-time window, emitted once the watermark passes the window's end;
     events older than the watermark when they arrive are dropped (bounded state)."""
+    source = _resume(spark, checkpoint, source)
     ev = valid_enriched_stream(spark, topic_location, model, **source)
     counts = (ev.withWatermark("event_time", watermark_delay)
               .groupBy(F.window("event_time", window).alias("w"), "sentiment_label")
@@ -114,6 +122,7 @@ def start_quarantine_split(spark: SparkSession, topic_location: str, valid_root:
                            checkpoint: str, available_now: bool = False, **source) -> StreamingQuery:
     """Validate messages as they arrive; valid events go to one table, invalid messages (raw
     value as text, errors) to the quarantine. Each message's side depends on it alone."""
+    source = _resume(spark, checkpoint, source)
     key = RunKey(checkpoint)
     ev = validate_raw_events(raw_event_stream(spark, topic_location, keep=("msg_id", "value"), **source))
 

@@ -203,3 +203,19 @@ def test_command_line_entry_points(spark, sf0001, scratch, capsys):
     assert storage.read_current(spark, scratch + "/rejects").count() == rows.where("text IS NULL").count()
     with pytest.raises(Exception):
         main(["sample-csv", "--corpus", scratch + "/missing", "--out", scratch + "/s2"])
+
+
+def test_restart_with_latest_keeps_files_that_arrived_while_stopped(spark, sf0001, scratch):
+    import time
+
+    model = load_from_tables(spark, sf0001)
+    msgs = read_table(spark, sf0001, "raw_messages")
+    topic, cp, st = scratch + "/topic", scratch + "/cp", scratch + "/store"
+    msgs.where("partition = 0").coalesce(1).write.mode("append").parquet(topic)  # before the first start
+    time.sleep(1.2)
+    E.start_enrichment(spark, topic, model, cp, st, starting_offsets="latest", available_now=True).awaitTermination()
+    assert store_sink.read_store(spark, st).count() == 0
+    time.sleep(1.2)
+    msgs.where("partition = 1").coalesce(1).write.mode("append").parquet(topic)  # while stopped
+    E.start_enrichment(spark, topic, model, cp, st, starting_offsets="latest", available_now=True).awaitTermination()
+    assert store_sink.read_store(spark, st).count() == msgs.where("partition = 1").count()
