@@ -44,6 +44,17 @@ def list_dirs(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
                   if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """Modification time of a file or folder, in milliseconds."""
+    fs, p = _fs(spark, path)
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
+def batch_ids_of(paths: list[str]) -> list[int]:
+    """Batch numbers of attempt folders returned by ``committed_batch_paths``."""
+    return [int(p.rstrip("/").split("/")[-2].split("=")[1]) for p in paths]
+
+
 def new_version_name() -> str:
     """Sortable by time, unique across writers."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -87,11 +98,11 @@ def write_batch(df: DataFrame, root: str, run_key: str, batch_id: int, fmt: str
     return path
 
 
-def committed_batch_paths(spark: SparkSession, root: str) -> list[str]:
-    """The newest committed attempt folder of every batch of every run under ``root``."""
+def committed_batch_paths(spark: SparkSession, root: str, run: str | None = None) -> list[str]:
+    """The newest committed attempt folder of every batch of every run (or of one run) under ``root``."""
     out = []
     root = root.rstrip("/")
-    for run in list_dirs(spark, root, "run="):
+    for run in ([f"run={run}"] if run else list_dirs(spark, root, "run=")):
         for batch in list_dirs(spark, f"{root}/{run}", "batch="):
             folder = f"{root}/{run}/{batch}"
             for attempt in reversed(list_dirs(spark, folder, "v")):

@@ -80,12 +80,63 @@ def start_customer_sentiment_totals(spark: SparkSession, topic_location: str, mo
     return start(totals, checkpoint, WriteBatches(updates_root, checkpoint), "update", available_now)
 
 
+TOTALS_SCHEMA = "customer_id string, positive bigint, neutral bigint, negative bigint, total bigint, batch_id bigint"
+
+
+def _latest_run(spark: SparkSession, updates_root: str) -> str | None:
+    """The run (checkpoint) whose newest committed batch was written last."""
+    best, best_t = None, -1
+    for run_dir in storage.list_dirs(spark, updates_root, "run="):
+        run = run_dir.split("=", 1)[1]
+        paths = storage.committed_batch_paths(spark, updates_root, run)
+        if paths:
+            t = max(storage.modified_at(spark, p) for p in paths)
+            if t > best_t:
+                best, best_t = run, t
+    return best
+
+
+def _fold(spark: SparkSession, updates_root: str, run: str) -> tuple[DataFrame, int]:
+    """Current totals of one run: its newest snapshot plus the update batches after it; and the
+    last batch number covered."""
+    snap_root = f"{updates_root.rstrip('/')}/snapshots/run={run}"
+    snap = storage.current_version(spark, snap_root)
+    upto = -1
+    parts = []
+    if snap is not None:
+        snap_df = spark.read.parquet(snap)
+        m = snap_df.agg(F.max("batch_id")).first()[0]
+        upto = -1 if m is None else int(m)
+        parts.append(snap_df)
+    paths = storage.committed_batch_paths(spark, updates_root, run)
+    newer = [p for p, b in zip(paths, storage.batch_ids_of(paths)) if b > upto]
+    if newer:
+        parts.append(spark.read.schema(TOTALS_SCHEMA).parquet(*newer))
+    if not parts:
+        return spark.createDataFrame([], TOTALS_SCHEMA), upto
+    ups = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    last = F.max_by(F.struct("positive", "neutral", "negative", "total", "batch_id"), "batch_id")
+    folded = ups.groupBy("customer_id").agg(last.alias("t")).select("customer_id", "t.*")
+    return folded, max([upto] + storage.batch_ids_of(newer))
+
+
 def customer_totals(spark: SparkSession, updates_root: str) -> DataFrame:
-    """The latest update of every customer."""
-    schema = "customer_id string, positive bigint, neutral bigint, negative bigint, total bigint, batch_id bigint"
-    ups = storage.read_batches(spark, updates_root, schema)
-    last = F.max_by(F.struct("positive", "neutral", "negative", "total"), "batch_id")
-    return ups.groupBy("customer_id").agg(last.alias("t")).select("customer_id", "t.*")
+    """The latest totals of every customer, from the most recent run: its newest compacted
+    snapshot plus only the update batches written after it."""
+    run = _latest_run(spark, updates_root)
+    if run is None:
+        return spark.createDataFrame([], TOTALS_SCHEMA).drop("batch_id")
+    return _fold(spark, updates_root, run)[0].drop("batch_id")
+
+
+def compact_customer_totals(spark: SparkSession, updates_root: str) -> str | None:
+    """Fold the most recent run's updates into a new snapshot, so readers stop re-reading the
+    update history. Safe while the stream runs: batches after the snapshot are still read."""
+    run = _latest_run(spark, updates_root)
+    if run is None:
+        return None
+    folded, _ = _fold(spark, updates_root, run)
+    return storage.write_version(folded, f"{updates_root.rstrip('/')}/snapshots/run={run}")
 
 
 def start_dedupe_events(spark: SparkSession, topic_location: str, out_root: str, checkpoint: str,

@@ -219,3 +219,34 @@ def test_restart_with_latest_keeps_files_that_arrived_while_stopped(spark, sf000
     msgs.where("partition = 1").coalesce(1).write.mode("append").parquet(topic)  # while stopped
     E.start_enrichment(spark, topic, model, cp, st, starting_offsets="latest", available_now=True).awaitTermination()
     assert store_sink.read_store(spark, st).count() == msgs.where("partition = 1").count()
+
+
+def test_customer_totals_compaction(spark, sf0001, scratch):
+    from moodwire.streaming import stateful as ST
+
+    model = load_from_tables(spark, sf0001)
+    msgs = read_table(spark, sf0001, "raw_messages")
+    topic, cp, ups = scratch + "/topic", scratch + "/cp", scratch + "/updates"
+    for p in range(3):
+        msgs.where(F.col("partition") == p).coalesce(1).write.mode("append").parquet(topic)
+    ST.start_customer_sentiment_totals(spark, topic, model, ups, cp, available_now=True,
+                                       starting_offsets="earliest", max_per_trigger=1).awaitTermination()
+    before = sorted(map(tuple, ST.customer_totals(spark, ups).collect()))
+    assert ST.compact_customer_totals(spark, ups) is not None
+    assert sorted(map(tuple, ST.customer_totals(spark, ups).collect())) == before
+    # One more batch after the snapshot is folded on top of it.
+    msgs.where("partition = 0").coalesce(1).write.mode("append").parquet(topic)
+    ST.start_customer_sentiment_totals(spark, topic, model, ups, cp, available_now=True,
+                                       starting_offsets="earliest", max_per_trigger=1).awaitTermination()
+    after = {r.customer_id: r.total for r in ST.customer_totals(spark, ups).collect()}
+    extra = {r.customer_id: r["count"] for r in enrich_totals(spark, sf0001, msgs.where("partition = 0")).collect()}
+    base = {r[0]: r[4] for r in before}
+    for c, n in after.items():
+        assert n == base.get(c, 0) + extra.get(c, 0)
+
+
+def enrich_totals(spark, sf0001, msgs):
+    from moodwire.operators.events import decode_events
+
+    d = decode_events(msgs, keep=[]).where(F.col("customer_id").isNotNull())
+    return d.groupBy("customer_id").count()
