@@ -13,6 +13,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target about 256 MiB per task after a shuffle and per file split: large enough to keep
+    # task counts manageable at 100 TB, small enough to sort and aggregate without heavy spill.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streaming state (de-duplication keeps one key per distinct event id) lives on local
     # disk in RocksDB rather than on the JVM heap.
