@@ -50,7 +50,8 @@ Scorer = Callable[[pd.DataFrame], pd.Series]
 def enrich_with_external_scorer(events: DataFrame, open_scorer: Callable[[], Scorer], version: str,
                                 pos_threshold: float = S.DEFAULT_POS_THRESHOLD,
                                 neg_threshold: float = S.DEFAULT_NEG_THRESHOLD,
-                                close: Callable[[Scorer], None] | None = None) -> DataFrame:
+                                close: Callable[[Scorer], None] | None = None,
+                                timeout_s: float | None = None) -> DataFrame:
     """Score events with a caller-supplied outside scorer, run on the executors.
 
     ``open_scorer`` is called once per task (one connection per task); each Arrow batch of
@@ -62,23 +63,42 @@ def enrich_with_external_scorer(events: DataFrame, open_scorer: Callable[[], Sco
     schema = T.StructType(events.schema.fields + [T.StructField("__mw_p", T.DoubleType(), True)])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from concurrent.futures import ThreadPoolExecutor
+
+        from concurrent.futures import TimeoutError as CallTimeout
+
         scorer = open_scorer()
+        pools = [ThreadPoolExecutor(max_workers=1)] if timeout_s else []
+
+        def call(req: pd.DataFrame):
+            if not pools:
+                return scorer(req)
+            try:
+                return pools[-1].submit(scorer, req).result(timeout=timeout_s)
+            except CallTimeout:
+                # The hung call keeps its thread; later calls get a fresh one.
+                pools[-1].shutdown(wait=False, cancel_futures=True)
+                pools.append(ThreadPoolExecutor(max_workers=1))
+                raise
+
         try:
             for pdf in batches:
                 req = pdf[in_cols].copy()
                 req["text"] = req["text"].fillna("")
                 try:
-                    p = pd.Series(scorer(req), index=pdf.index, dtype="float64")
+                    p = pd.Series(list(call(req)), index=pdf.index, dtype="float64")
                 except Exception:
                     vals = []
                     for i in range(len(req)):
                         try:
-                            vals.append(float(scorer(req.iloc[i:i + 1]).iloc[0]))
+                            vals.append(float(list(call(req.iloc[i:i + 1]))[0]))
                         except Exception:
                             vals.append(float("nan"))
                     p = pd.Series(vals, index=pdf.index, dtype="float64")
                 yield pdf.assign(__mw_p=p)
         finally:
+            for pool in pools:
+                pool.shutdown(wait=False, cancel_futures=True)
             if close is not None:
                 close(scorer)
 

@@ -250,3 +250,21 @@ def enrich_totals(spark, sf0001, msgs):
 
     d = decode_events(msgs, keep=[]).where(F.col("customer_id").isNotNull())
     return d.groupBy("customer_id").count()
+
+
+def test_external_scorer_timeout_marks_only_slow_rows(spark):
+    import time
+
+    events = spark.createDataFrame([("e1", "c", "fine"), ("e2", "c", "slow")],
+                                   "event_id string, customer_id string, text string").coalesce(1)
+
+    def open_scorer():
+        def scorer(req: pd.DataFrame) -> pd.Series:
+            if (req["text"] == "slow").any():  # a made-up service that hangs on one request
+                time.sleep(3)
+            return pd.Series([0.9] * len(req))
+        return scorer
+
+    got = {r.event_id: r.model_version
+           for r in enrich_with_external_scorer(events, open_scorer, "ext-v1", timeout_s=1.0).collect()}
+    assert got == {"e1": "ext-v1", "e2": "error"}
