@@ -7,6 +7,7 @@
                                       [--enriched-topic LOCATION] [--metrics DIR] [--format parquet|kafka]
                                       [--starting-offsets latest|earliest] [--on-error fail|continue]
                                       [--available-now]
+    python -m moodwire stream-intake  --landing DIR --topic LOCATION --checkpoint DIR [--available-now]
 
 Each command prints one JSON line reporting what it wrote.
 """
@@ -63,6 +64,15 @@ def _stream_enrich(spark, a) -> dict:
     return out
 
 
+def _stream_intake(spark, a) -> dict:
+    from moodwire.streaming.intake import start_reviews_to_raw_topic
+
+    q = start_reviews_to_raw_topic(spark, a.landing, a.topic, a.checkpoint, a.format, a.topic_name, a.seed,
+                                   a.max_files_per_trigger, a.available_now)
+    q.awaitTermination()
+    return {"query_id": str(q.id)}
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="moodwire")
     sub = p.add_subparsers(dest="cmd", required=True)
@@ -107,6 +117,17 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--available-now", action="store_true")
     s.set_defaults(fn=_stream_enrich)
 
+    s = sub.add_parser("stream-intake", help="publish review CSV files as raw events as they land")
+    s.add_argument("--landing", required=True)
+    s.add_argument("--topic", required=True)
+    s.add_argument("--checkpoint", required=True)
+    s.add_argument("--format", default="parquet")
+    s.add_argument("--topic-name", default="reviews_raw")
+    s.add_argument("--seed", type=int, default=0)
+    s.add_argument("--max-files-per-trigger", type=int)
+    s.add_argument("--available-now", action="store_true")
+    s.set_defaults(fn=_stream_intake)
+
     a = p.parse_args(argv)
     spark = build_session()
     print(json.dumps(a.fn(spark, a), default=str))
