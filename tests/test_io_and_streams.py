@@ -268,3 +268,14 @@ def test_external_scorer_timeout_marks_only_slow_rows(spark):
     got = {r.event_id: r.model_version
            for r in enrich_with_external_scorer(events, open_scorer, "ext-v1", timeout_s=1.0).collect()}
     assert got == {"e1": "ext-v1", "e2": "error"}
+
+
+def test_kafka_paths_build_the_connector_options(spark):
+    from moodwire.sources import topic as T
+
+    opts = T._kafka_options("broker:9092", "reviews_raw", {"kafka.security.protocol": "SSL"})
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "reviews_raw",
+                    "kafka.security.protocol": "SSL"}
+    # Without the connector on the classpath the source is reported missing, not silently replaced.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        T.read_topic_stream(spark, "broker:9092", fmt="kafka", starting_offsets="earliest")
