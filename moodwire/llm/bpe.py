@@ -169,6 +169,8 @@ def decode_column(spark: SparkSession, rank_file: bytes, column: str = "ids") ->
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         decoder = codec(shared.value)
-        return pa.array([decoder.decode(i.as_py() or []) for i in ids], type=pa.binary())
+        numbers = ids.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()])
+        return pa.array([decoder.decode(numbers[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])], type=pa.binary())
 
     return decode(F.col(column))
