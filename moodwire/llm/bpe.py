@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -49,24 +50,25 @@ class BytePairCodec:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.never = max(self.tokens) + 1
+        self.longest = max(map(len, self.ranks))
         self.split = regex.compile(pattern)
         # The automaton works on str, so each byte stands as the Latin-1 character of its value.
+        # It holds every beginning of a token, with the longest token within that beginning.
+        self.text = {rank: token.decode("latin-1") for rank, token in self.tokens.items()}
+        by_text = {token: rank for rank, token in self.text.items()}
         self.trie = ahocorasick.Automaton()
-        for token, rank in self.ranks.items():
-            self.trie.add_word(token.decode("latin-1"), rank)
+        self.shorter: dict[int, int] = {}  # the next shorter token that a token begins with, or -1
+        for token in sorted(by_text):
+            inner = -1
+            for size in range(1, len(token) + 1):
+                found = by_text.get(token[:size], -1)
+                if found >= 0:
+                    self.shorter[found], inner = inner, found
+                self.trie.add_word(token[:size], inner)
         self.halves = _Memo(self._halves)
         self.compatible = _Memo(self._compatible)
-        self.matches = _Memo(lambda match: np.array(self.encode_match(match.encode()), np.uint32).tobytes())
-
-    def _longest(self, piece: str, start: int, most: int) -> int:
-        """Id of the longest token of at most ``most`` bytes at ``start``; -1 if there is none."""
-        size = self.trie.longest_prefix(piece[start:start + most])
-        while size:
-            found = self.trie.get(piece[start:start + size], -1)
-            if found >= 0:
-                return found
-            size -= 1
-        return -1
+        self.matches = _Memo(lambda match: array("I", self.encode_match(match.encode())).tobytes())
+        self.by_id = [self.tokens.get(i) for i in range(self.never)]
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a single byte."""
@@ -102,25 +104,27 @@ class BytePairCodec:
         whole = self.ranks.get(match)
         if whole is not None:
             return [whole]
-        piece, size = match.decode("latin-1"), len(match)
-        longest = max(map(len, self.ranks)) if size > 256 else size
+        piece, size, text = match.decode("latin-1"), len(match), self.text
+        reach, best, compatible, longest = self.trie.longest_prefix, self.trie.get, self.compatible, self.longest
         ids: list[int] = []
-        at, dead, token = 0, set(), self._longest(piece, 0, longest)
+        at, dead = 0, set()
+        token = best(piece[:reach(piece[:longest])], -1)
         while at < size:
             last = ids[-1] if ids else -1
             while token >= 0:
-                end = at + len(self.tokens[token])
-                if end not in dead and (last < 0 or self.compatible[last, token]):
+                end = at + len(text[token])
+                if end not in dead and (last < 0 or compatible[last, token]):
                     break
-                token = self._longest(piece, at, len(self.tokens[token]) - 1)
+                token = self.shorter[token]
             if token >= 0:
                 ids.append(token)
                 at = end
-                token = self._longest(piece, at, longest)
+                ahead = piece[at:at + longest]
+                token = best(ahead[:reach(ahead)], -1)
             elif ids:
                 dead.add(at)
                 token = ids.pop()
-                at -= len(self.tokens[token])
+                at -= len(text[token])
             else:
                 raise ValueError("the rank file lacks single bytes that this text needs")
         return ids
@@ -130,7 +134,7 @@ class BytePairCodec:
         return b"".join(map(self.matches.__getitem__, self.split.findall(text.decode("utf-8", "replace"))))
 
     def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return b"".join(map(self.by_id.__getitem__, ids))
 
 
 @lru_cache(maxsize=2)
