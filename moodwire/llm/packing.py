@@ -8,6 +8,8 @@ smallest. That keeps gaps of many sizes available, so later pieces find one that
 
 from __future__ import annotations
 
+import gc
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -17,6 +19,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +27,14 @@ SEQUENCE_TOKENS = 2048
 # Pieces packed together. The loss from sequences left open at the end shrinks with this number.
 GROUP_PIECES = 100_000
 # Words remembered per Python worker, about 200 bytes each.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 1_500_000
 _BATCH_TEXTS = 256
 
+# Python counts these four control characters as white space, tokenizers do not.
+_SEPARATORS, _SPACE = regex.compile("[\x1c-\x1f]"), regex.compile(r"[^\S\x1c-\x1f]+")
+# Latin words without an apostrophe: normalising does not change where these are cut. Others are tokenised whole.
+_PLAIN = regex.compile("[\x21-\x26\x28-\u012f\u0131-\u017e\u0180-\u024f]+")
+
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -39,8 +47,9 @@ def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -
 class WordTokenizer:
     """A tokenizer that drops white space, so that a text's ids are its words' ids in a row.
 
-    Ids of a word are remembered as packed unsigned 32-bit integers; only new words reach the
-    tokenizer.
+    Ids of a word are remembered as packed unsigned 32-bit integers. A new word is cut where the
+    tokenizer's own pattern cuts it, and only parts not seen before are tokenised, many at once;
+    a part's ids end with the one token that marks a word end.
     """
 
     def __init__(self, definition: str) -> None:
@@ -48,16 +57,41 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        parts = json.loads(definition)
+        self.parts = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in parts["added_tokens"]) or "(?!)")
+        vocabulary, suffix = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
+        gc.set_threshold(200_000)  # the memo's many small objects form no cycles
+
+    def _one_by_one(self, words: list[str]) -> None:
+        for word, e in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(e.ids, "<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        plain = {w: self.parts.findall(w) for w in filter(_PLAIN.fullmatch, words) if not self.special.search(w)}
+        new = list(set(chain.from_iterable(plain.values())).difference(self.known))
+        for at in range(0, len(new), _BATCH_TEXTS):
+            some = new[at:at + _BATCH_TEXTS]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.ends[ids]) + 1)
+            if len(ends) == len(some):
+                packed = ids.tobytes()
+                self.known.update(zip(some, (packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+            else:
+                self._one_by_one(some)
+        self.known.update((w, b"".join(map(self.known.__getitem__, cut))) for w, cut in plain.items())
+        self._one_by_one([w for w in words if w not in plain])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.split() for t in texts]
+        split = [t.split() if not _SEPARATORS.search(t) else _SPACE.split(t) for t in texts]
         new = list(set(chain.from_iterable(split)).difference(self.known))
         if len(self.known) + len(new) > MEMO_WORDS:
             self.known.clear()
             new = list(set(chain.from_iterable(split)))
-        for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(e.ids, "<u4").tobytes()
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
 
