@@ -63,6 +63,11 @@ def _flips(bits: list[int], radius: int) -> list[int]:
     return [_signed(sum(1 << b for b in chosen)) for n in range(radius + 1) for chosen in combinations(bits, n)]
 
 
+def _ball(centre: F.Column, flips: list[int]) -> F.Column:
+    """All variants of a fingerprint under the given flips."""
+    return F.transform(F.lit(flips).cast("array<long>"), lambda flip: centre.bitwiseXOR(flip))
+
+
 def _first_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From (variant, fingerprint) in order: link each fingerprint to the first one with its variant."""
     variant = first = None
@@ -98,12 +103,11 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     for pair in combinations(_THIRDS, 2):
         kept = [b for third in pair for b in third]
         radius = -(-(2 * max_distance // 3) // 2)
-        mask, flips = _signed(sum(1 << b for b in kept)), F.lit(_flips(kept, radius)).cast("array<long>")
-        partial.append(F.transform(flips, lambda m, mask=mask: own.bitwiseAND(F.lit(mask)).bitwiseXOR(m)))
+        seen = own.bitwiseAND(F.lit(_signed(sum(1 << b for b in kept))))
+        partial.append(_ball(seen, _flips(kept, radius)))
     possible = _meet(prints, F.concat(*partial))
     possible = staged(possible.select(F.explode(F.array("a", "b")).alias("fingerprint")).distinct(), "simhash")
-    ball = F.lit(_flips(list(range(64)), max_distance // 2)).cast("array<long>")
-    near = _meet(possible, F.transform(ball, lambda m: own.bitwiseXOR(m)))
+    near = _meet(possible, _ball(own, _flips(list(range(64)), max_distance // 2)))
     return near.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
 
 
