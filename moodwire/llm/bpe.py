@@ -11,6 +11,7 @@ linear in the text. Compatibility of token pairs and the ids of whole matches ar
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from array import array
 from functools import lru_cache
@@ -65,6 +66,7 @@ class BytePairCodec:
                 if found >= 0:
                     self.shorter[found], inner = inner, found
                 self.trie.add_word(token[:size], inner)
+        gc.set_threshold(200_000)  # the memos' many small objects form no cycles
         self.halves = _Memo(self._halves)
         self.compatible = _Memo(self._compatible)
         self.matches = _Memo(lambda match: array("I", self.encode_match(match.encode())).tobytes())
