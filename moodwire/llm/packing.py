@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 # Pieces packed together. The loss from sequences left open at the end shrinks with this number.
 GROUP_PIECES = 100_000
 # Words remembered per Python worker, about 200 bytes each.
-MEMO_WORDS = 1_500_000
+MEMO_WORDS = 800_000
 _BATCH_TEXTS = 256
 
 # Python counts these four control characters as white space, tokenizers do not.
