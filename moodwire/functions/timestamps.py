@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # An accepted event time: date, 'T' or one space, HH:MM, optional :SS with an optional
 # 1-6 digit fraction, then an optional Z or +HH:MM / -HH:MM offset (none means UTC).
-ISO_EVENT_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_EVENT_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?\z"
 
 _CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -31,15 +31,21 @@ def parse_event_time(s: Column) -> Column:
 
 def iso_utc(ts: Column) -> Column:
     """Render an instant as ``YYYY-MM-DDTHH:MM:SS.ffffff+00:00`` whatever the session time zone."""
-    wall = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    second = F.floor(F.unix_micros(ts) / 1_000_000)
+
+    def digits(value: Column, width: int) -> Column:
+        return F.lpad(value.cast("string"), width, "0")
+
+    clock = [digits(F.pmod(F.floor(second / unit), F.lit(most)), 2) for unit, most in ((3600, 24), (60, 60), (1, 60))]
+    fraction = digits(F.pmod(F.unix_micros(ts), F.lit(1_000_000)), 6)
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), F.concat_ws(":", *clock), F.lit("."), fraction, F.lit("+00:00"))
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
     """The instant starting the UTC clock hour that holds ``ts``, whatever the session time zone."""
-    return F.from_utc_timestamp(F.date_trunc("hour", F.to_utc_timestamp(ts, F.current_timezone())), F.current_timezone())
+    return F.timestamp_micros((F.floor(F.unix_micros(ts) / 3_600_000_000) * 3_600_000_000).cast("long"))

@@ -9,8 +9,8 @@ nothing defines it; this is the library's own rule, versioned as ``churn-share-v
 
 The customer share is a smoothed negative rate (a customer with no history starts at 1/3).
 Labels: low below 1/3, medium below 2/3, high otherwise. Customer counts are aggregated
-map-side and joined back on customer_id; a hot customer is split by adaptive skew-join
-handling, never gathered into one task.
+map-side and joined back on customer_id and a salt, so that a hot customer's events are spread
+over several tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 CHURN_VERSION = "churn-share-v1"
 LOW_BELOW, MEDIUM_BELOW = 1.0 / 3.0, 2.0 / 3.0
+SALTS = 16  # tasks that share one customer's events
 
 
 def churn_risk(enriched: DataFrame) -> DataFrame:
@@ -27,12 +28,14 @@ def churn_risk(enriched: DataFrame) -> DataFrame:
     Events without a customer get the event weight on an empty history."""
     per_customer = (enriched.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("__reviews"),
-                         F.count(F.when(F.col("sentiment_label") == "negative", 1)).alias("__negative")))
-    joined = enriched.join(per_customer, "customer_id", "left")
+                         F.count(F.when(F.col("sentiment_label") == "negative", 1)).alias("__negative"))
+                    .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    salted = enriched.withColumn("__salt", F.pmod(F.xxhash64("event_id", "text"), F.lit(SALTS)).cast("int"))
+    joined = salted.join(per_customer, ["customer_id", "__salt"], "left")
     share = (F.coalesce(F.col("__negative"), F.lit(0)) + 1) / (F.coalesce(F.col("__reviews"), F.lit(0)) + 3)
     weight = (F.when(F.col("sentiment_label") == "negative", 1.0)
               .when(F.col("sentiment_label") == "neutral", 0.5).otherwise(0.0))
     score = F.lit(0.7) * share + F.lit(0.3) * weight
     label = F.when(score < LOW_BELOW, "low").when(score < MEDIUM_BELOW, "medium").otherwise("high")
     return (joined.withColumn("churn_risk_score", score).withColumn("churn_risk_label", label)
-            .withColumn("churn_model_version", F.lit(CHURN_VERSION)).drop("__reviews", "__negative"))
+            .withColumn("churn_model_version", F.lit(CHURN_VERSION)).drop("__reviews", "__negative", "__salt"))

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from moodwire.functions.hashing import draw, keyed_uuid
 from moodwire.functions.text import strip_ws
@@ -107,8 +107,10 @@ def decode_events(messages: DataFrame, value_col: str = "value", keep: list[str]
     member that is not an object is null without affecting the other fields.
     """
     text = F.col(value_col).cast("string")
-    parsed = F.when(F.is_valid_utf8(text), F.from_json(text, RAW_EVENT_SCHEMA, STRICT_JSON))
+    # Parsed as the first of two array members, the other null: anything after the object changes
+    # their number or makes the array invalid.
+    members = F.when(F.is_valid_utf8(text), F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(RAW_EVENT_SCHEMA), STRICT_JSON))
     keep = [c for c in messages.columns if c != value_col] if keep is None else keep
     # The one-element inline parses each message exactly once: the optimizer cannot push a
     # later filter on the decoded fields below a generator and re-inline the parse into it.
-    return messages.select(*keep, F.inline(F.array(parsed)))
+    return messages.select(*keep, F.inline(F.transform(F.array(members), lambda m: F.when(F.size(m) == 2, F.get(m, F.lit(0))))))

@@ -26,7 +26,7 @@ def _repair(blob: str) -> str:
     return f"decode(unhex(regexp_replace(hex({blob}), '({_UTF8_HEX})|[0-9A-F]{{2}}', '\\1', 'g')))"
 
 
-_PAT = ISO_EVENT_TIME.lstrip("^").rstrip("$")
+_PAT = ISO_EVENT_TIME.removeprefix("^").removesuffix(r"\z")
 
 
 def _event_time(ts: str) -> str:
@@ -302,7 +302,7 @@ FROM per LEFT JOIN st USING (event_id) GROUP BY broker_day"""
 CORPUS_TOKEN_POLARITY = f"""WITH {PARSED_CORPUS_CTE},
 tok AS (SELECT label, unnest({_tokens('text')}) AS token FROM parsed),
 c AS (SELECT token, count(*) FILTER (WHERE label = 'positive') AS c_pos, count(*) FILTER (WHERE label = 'negative') AS c_neg
-      FROM tok GROUP BY token HAVING count(*) >= 5),
+      FROM tok GROUP BY token),
 t AS (SELECT sum(c_pos) AS p, sum(c_neg) AS n, count(*) AS v FROM c),
 s AS (SELECT c.*, ln((c_pos + 1) / (p + v)) - ln((c_neg + 1) / (n + v)) AS log_odds FROM c, t),
 r AS (SELECT 'positive' AS label, row_number() OVER (ORDER BY log_odds DESC, token) AS rank, * FROM s

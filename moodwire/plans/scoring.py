@@ -120,21 +120,20 @@ def approx_p_pos_quantiles_job(spark: SparkSession, folder: str, version: str =
         F.element_at(qs, F.col("i") + 1).alias("q"), "p_pos")
 
 
-def corpus_token_polarity_job(spark: SparkSession, folder: str, k: int = 25, min_count: int = 5) -> DataFrame:
+def corpus_token_polarity_job(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
     """The k tokens most indicative of each label in the parsed corpus.
 
     For a token seen c_pos times in positive and c_neg times in negative lines (repeats count),
-    with P and N the label totals of token occurrences and V the distinct tokens kept:
-    log_odds = ln((c_pos + 1) / (P + V)) - ln((c_neg + 1) / (N + V)). Tokens seen fewer than
-    ``min_count`` times are left out. One row per (label, rank); positive ranks by highest
+    with P and N the label totals of token occurrences and V the distinct tokens:
+    log_odds = ln((c_pos + 1) / (P + V)) - ln((c_neg + 1) / (N + V)). The added
+    ones hold rare tokens back. One row per (label, rank); positive ranks by highest
     log_odds, negative by lowest, ties by token. Token counts are combined map-side, so a very
     common token costs one row per task before the shuffle.
     """
     parsed = parsed_corpus(spark, folder)
     toks = parsed.select("label", F.explode(tokens(F.col("text"))).alias("token"))
     counts = (toks.groupBy("token").agg(F.count(F.when(F.col("label") == "positive", 1)).alias("c_pos"),
-                                        F.count(F.when(F.col("label") == "negative", 1)).alias("c_neg"))
-              .where((F.col("c_pos") + F.col("c_neg")) >= min_count))
+                                        F.count(F.when(F.col("label") == "negative", 1)).alias("c_neg")))
     totals = counts.agg(F.sum("c_pos"), F.sum("c_neg"), F.count(F.lit(1))).first()
     p, n, v = (totals[0] or 0), (totals[1] or 0), (totals[2] or 0)
     if v == 0:

@@ -77,7 +77,9 @@ def upsert_enriched_store(store: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge on event_id: every batch row (origin batch), plus every store row whose event_id is
     null or absent from the batch (origin store). The batch must hold each event_id once."""
     cols = ["event_id", "customer_id", "text", "channel", "timestamp_utc", *PREDICTION]
-    kept = store.join(batch.select("event_id"), "event_id", "left_anti")
+    # Rows without an id match nothing; kept out of the join, they do not meet in one task.
+    with_id = store.where(F.col("event_id").isNotNull()).join(batch.select("event_id"), "event_id", "left_anti")
+    kept = with_id.unionByName(store.where(F.col("event_id").isNull()))
     return (batch.select(*cols, F.lit("batch").alias("origin"))
             .unionByName(kept.select(*cols, F.lit("store").alias("origin"))))
 

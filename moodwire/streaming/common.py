@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 def run_key(spark: SparkSession, checkpoint: str) -> str:
     """The query id Spark keeps in ``<checkpoint>/metadata``: the same across restarts on one
     checkpoint, new for a new checkpoint."""
-    try:
-        return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
-    except Exception:
-        return hashlib.md5(checkpoint.encode("utf-8")).hexdigest()
+    from moodwire import storage
+
+    metadata = f"{checkpoint.rstrip('/')}/metadata"
+    if storage.exists(spark, metadata):
+        return json.loads(spark.read.text(metadata).first()[0])["id"]  # an unreadable id must not pass for a new run
+    return hashlib.md5(checkpoint.encode("utf-8")).hexdigest()
 
 
 class RunKey:

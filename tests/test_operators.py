@@ -185,3 +185,30 @@ def test_corpus_text_files(spark, scratch):
 def test_single_quoted_json_is_malformed(spark):
     df = spark.createDataFrame([(1, b"{'event_id':'e'}")], "msg_id long, value binary")  # made-up bad message
     assert decode_events(df, keep=["msg_id"]).first().event_id is None
+
+
+def test_text_after_the_json_object_makes_a_message_invalid(spark):
+    from moodwire.operators.events import decode_events
+
+    # Made up for the test: messages with something after their object.
+    bad = ['{"event_id":"e"} x', '{"event_id":"e"},{"event_id":"f"}', '{"event_id":"e"}]', '[{"event_id":"e"}]', ""]
+    rows = spark.createDataFrame([(m.encode(),) for m in [*bad, '{"event_id":"e"}', ' {"event_id":"e"}\n']], "value binary")
+    assert [r["event_id"] for r in decode_events(rows).collect()] == [None] * len(bad) + ["e", "e"]
+
+
+def test_event_times_in_any_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from moodwire.functions.timestamps import iso_utc, parse_event_time, utc_date, utc_hour
+
+    texts = ["2026-03-08T06:59:01.5Z", "2026-03-08T07:30:00Z", "1969-12-31T23:59:59.000001Z", "2026-03-08T07:30:00Z\n"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = parse_event_time(F.col("t"))
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+            iso_utc(at), utc_date(at).cast("string"), F.unix_seconds(utc_hour(at)) % 3600).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in rows] == [("2026-03-08T06:59:01.500000+00:00", "2026-03-08", 0), ("2026-03-08T07:30:00.000000+00:00", "2026-03-08", 0),
+                                        ("1969-12-31T23:59:59.000001+00:00", "1969-12-31", 0), (None, None, None)]
