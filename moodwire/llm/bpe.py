@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import gc
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -29,6 +30,35 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MEMO_ENTRIES = 500_000
 
 
+_BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
+
+
+def basic_plane_pattern(pattern: str) -> re.Pattern:
+    """``pattern`` for Python's own, faster ``re``: letters, numbers and white space are spelled out.
+
+    Finds the same matches in texts without characters beyond U+FFFF; those are not in its classes.
+    The only classes a pattern may name are these three.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+
+    def spelled(name: str) -> str:
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(name + "+", every))
+
+    classes = {name: spelled(name) for name in (r"\p{L}", r"\p{N}", r"\s")}
+
+    def spell(found: re.Match) -> str:
+        part = found[0]
+        if part == r"\S":
+            return f"[^{classes[r'\s']}]"
+        if part in classes:
+            return f"[{classes[part]}]"
+        for name, members in classes.items():  # a set in brackets
+            part = part.replace(name, members)
+        return part
+
+    return re.compile(re.sub(r"\[[^\]]*\]|\\p\{[LN]\}|\\[sS]", spell, pattern))
+
+
 class _Memo(dict):
     """A dictionary that computes missing entries and starts afresh when full."""
 
@@ -52,7 +82,7 @@ class BytePairCodec:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.never = max(self.tokens) + 1
         self.longest = max(map(len, self.ranks))
-        self.split = regex.compile(pattern)
+        self.split, self.split_basic = regex.compile(pattern), basic_plane_pattern(pattern)
         # The automaton works on str, so each byte stands as the Latin-1 character of its value.
         # It holds every beginning of a token, with the longest token within that beginning.
         self.text = {rank: token.decode("latin-1") for rank, token in self.tokens.items()}
@@ -133,7 +163,9 @@ class BytePairCodec:
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a whole text as packed unsigned 32-bit integers; bytes that are not UTF-8 count as U+FFFD."""
-        return b"".join(map(self.matches.__getitem__, self.split.findall(text.decode("utf-8", "replace"))))
+        characters = text.decode("utf-8", "replace")
+        split = self.split if _BEYOND_BASIC_PLANE.search(characters) else self.split_basic
+        return b"".join(map(self.matches.__getitem__, split.findall(characters)))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.by_id.__getitem__, ids))
