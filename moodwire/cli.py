@@ -1,10 +1,12 @@
 """Command-line entry points, for ``spark-submit`` or ``python -m moodwire``.
 
-    python -m moodwire sample-csv     --corpus PATH --out DIR [--n 50000] [--seed 0]
+    python -m moodwire sample-csv     --corpus PATH [--corpus-format parquet|text] --out DIR [--n 50000] [--seed 0]
     python -m moodwire publish-reviews --reviews PATH --topic LOCATION [--csv] [--format parquet|kafka]
     python -m moodwire score-requests --requests PATH --models DIR --out DIR --rejects DIR [--version V]
     python -m moodwire stream-enrich  --topic LOCATION --models DIR --store DIR --checkpoint DIR
                                       [--enriched-topic LOCATION] [--metrics DIR] [--format parquet|kafka]
+                                      [--topic-name T] [--enriched-format F] [--enriched-topic-name T]
+                                      [--store-format parquet|mongodb] [--store-option KEY=VALUE ...]
                                       [--starting-offsets latest|earliest] [--on-error fail|continue]
                                       [--available-now]
     python -m moodwire stream-intake  --landing DIR --topic LOCATION --checkpoint DIR [--available-now]
@@ -24,7 +26,7 @@ from moodwire.session import build_session
 def _sample_csv(spark, a) -> dict:
     from moodwire.plans.intake import corpus_to_sample_csv
 
-    path, rows = corpus_to_sample_csv(spark, a.corpus, a.out, a.n, a.seed)
+    path, rows = corpus_to_sample_csv(spark, a.corpus, a.out, a.n, a.seed, a.corpus_format)
     return {"written": path, "rows": rows}
 
 
@@ -56,11 +58,15 @@ def _stream_enrich(spark, a) -> dict:
 
     model = load_from_tables(spark, a.models, a.version)
     q = start_enrichment(spark, a.topic, model, a.checkpoint, a.store, a.enriched_topic, a.metrics, a.format,
-                         a.starting_offsets, a.max_per_trigger, a.on_error, a.available_now)
+                         a.starting_offsets, a.max_per_trigger, a.on_error, a.available_now, raw_topic=a.topic_name,
+                         topic=a.enriched_topic_name, store_fmt=a.store_format,
+                         store_options=dict(o.split("=", 1) for o in a.store_option),
+                         **({"topic_fmt": a.enriched_format} if a.enriched_format else {}))
     q.awaitTermination()
     out = {"query_id": str(q.id)}
     if a.metrics:
-        out["rows_written"] = [r.asDict() for r in read_metrics(spark, a.metrics).orderBy("batch_id", "sink").collect()]
+        totals = read_metrics(spark, a.metrics).groupBy("sink").sum("rows").collect()
+        out["rows_written"] = {sink: rows for sink, rows in sorted(map(tuple, totals))}
     return out
 
 
@@ -79,6 +85,7 @@ def main(argv: list[str] | None = None) -> int:
 
     s = sub.add_parser("sample-csv", help="parse the labelled corpus, sample N rows, write text,label CSV")
     s.add_argument("--corpus", required=True)
+    s.add_argument("--corpus-format", default="parquet", choices=["parquet", "text"])
     s.add_argument("--out", required=True)
     s.add_argument("--n", type=int, default=50_000)
     s.add_argument("--seed", type=int, default=0)
@@ -105,9 +112,14 @@ def main(argv: list[str] | None = None) -> int:
     s = sub.add_parser("stream-enrich", help="enrich the raw topic into the store and the enriched topic")
     s.add_argument("--topic", required=True)
     s.add_argument("--models", required=True)
-    s.add_argument("--store", required=True)
+    s.add_argument("--store", help="folder of a Parquet store")
+    s.add_argument("--store-format", default="parquet")
+    s.add_argument("--store-option", action="append", default=[], metavar="KEY=VALUE")
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--enriched-topic")
+    s.add_argument("--enriched-format", help="default: kafka if --format is, else parquet")
+    s.add_argument("--enriched-topic-name", default="reviews_enriched")
+    s.add_argument("--topic-name", default="reviews_raw")
     s.add_argument("--metrics")
     s.add_argument("--format", default="parquet")
     s.add_argument("--version", default="hash-lr-v1")

@@ -51,12 +51,15 @@ def enrich_with_external_scorer(events: DataFrame, open_scorer: Callable[[], Sco
                                 pos_threshold: float = S.DEFAULT_POS_THRESHOLD,
                                 neg_threshold: float = S.DEFAULT_NEG_THRESHOLD,
                                 close: Callable[[Scorer], None] | None = None,
-                                timeout_s: float | None = None) -> DataFrame:
+                                timeout_s: float | None = 5.0, give_up_after: int = 5) -> DataFrame:
     """Score events with a caller-supplied outside scorer, run on the executors.
 
     ``open_scorer`` is called once per task (one connection per task); each Arrow batch of
     (text, event_id, customer_id) is sent in one call. A batch that raises is retried row by
-    row, so a failure only marks its own rows, which then take the neutral error fallback.
+    row, so a failure only marks its own rows, which then take the neutral error fallback. After
+    ``give_up_after`` failures in a row the service counts as down: the rest of that batch is
+    marked failed without a call, and the next batch tries again. A call may take ``timeout_s``
+    and 10 ms for each of its rows.
     """
     _ship_by_value()
     in_cols = ["text", "event_id", "customer_id"]
@@ -74,7 +77,7 @@ def enrich_with_external_scorer(events: DataFrame, open_scorer: Callable[[], Sco
             if not pools:
                 return scorer(req)
             try:
-                return pools[-1].submit(scorer, req).result(timeout=timeout_s)
+                return pools[-1].submit(scorer, req).result(timeout=timeout_s + 0.01 * len(req))
             except CallTimeout:
                 # The hung call keeps its thread; later calls get a fresh one.
                 pools[-1].shutdown(wait=False, cancel_futures=True)
@@ -88,12 +91,14 @@ def enrich_with_external_scorer(events: DataFrame, open_scorer: Callable[[], Sco
                 try:
                     p = pd.Series(list(call(req)), index=pdf.index, dtype="float64")
                 except Exception:
-                    vals = []
+                    vals, failed = [float("nan")] * len(req), 0
                     for i in range(len(req)):
                         try:
-                            vals.append(float(list(call(req.iloc[i:i + 1]))[0]))
+                            vals[i], failed = float(list(call(req.iloc[i:i + 1]))[0]), 0
                         except Exception:
-                            vals.append(float("nan"))
+                            failed += 1
+                            if failed == give_up_after:
+                                break
                     p = pd.Series(vals, index=pdf.index, dtype="float64")
                 yield pdf.assign(__mw_p=p)
         finally:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.operators.corpus import corpus_label_balance, parse_labeled_lines, sample_fixed_size
@@ -12,7 +12,7 @@ from moodwire.plans.common import parsed_corpus
 from moodwire.session import new_run_dir
 from moodwire.sinks import csv as csv_sink
 from moodwire.sinks import topic as topic_sink
-from moodwire.sources.corpus import read_corpus_table, scan_labeled_text
+from moodwire.sources.corpus import read_corpus, read_corpus_table, scan_labeled_text
 from moodwire.sources.reviews import read_review_csv
 from moodwire.tables import read_spread, read_table, table_path
 
@@ -38,10 +38,10 @@ def sample_fixed_size_job(spark: SparkSession, folder: str, n: int = DEFAULT_SAM
 
 
 def corpus_to_sample_csv(spark: SparkSession, corpus_path: str, out_root: str, n: int = DEFAULT_SAMPLE_N,
-                         seed: int = 0) -> tuple[str, int]:
+                         seed: int = 0, corpus_format: str = "parquet") -> tuple[str, int]:
     """Read the corpus (a missing path is an error), parse, sample exactly min(n, rows) and
     write the ``text,label`` CSV as the new version of ``out_root``. Returns (folder, rows)."""
-    lines = read_corpus_table(spark, corpus_path).select("line_id", "line")
+    lines = read_corpus(spark, corpus_path, corpus_format).select("line_id", "line")
     from moodwire.operators.corpus import decode_lines
 
     sample = sample_fixed_size(parse_labeled_lines(decode_lines(lines)), n, seed)
@@ -105,10 +105,9 @@ def reviews_to_raw_topic(spark: SparkSession, review_path: str, topic_location:
     A missing input is an error. Returns the number of events sent."""
     if review_format == "csv":
         reviews = read_review_csv(spark, review_path)
-        if "row_id" not in reviews.columns:
-            # Files without a key: the row's position in its file split keys it (stable for
-            # the same files, so a recomputed task derives the same ids).
-            reviews = reviews.withColumn("row_id", F.monotonically_increasing_id())
+        # Without a key, the row's position in its file split keys it (stable for the same
+        # files, so a recomputed task derives the same ids), as a negative number.
+        reviews = reviews.withColumn("row_id", F.coalesce("row_id", -1 - F.monotonically_increasing_id()))
     else:
         reviews = spark.read.parquet(review_path)
         cols = set(reviews.columns)
@@ -141,21 +140,24 @@ def sink_raw_topic_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_to_raw_topic(spark: SparkSession, corpus_path: str, topic_location: str, n: int = DEFAULT_SAMPLE_N,
-                        seed: int = 0, csv_root: str | None = None, fmt: str = "parquet") -> int:
+                        seed: int = 0, csv_root: str | None = None, fmt: str = "parquet",
+                        corpus_format: str = "parquet") -> int:
     """The whole intake: parse, sample, (optional CSV hop), clean, fill, wrap and publish.
-    The sample has no customer or channel, so both are filled for every event."""
+    The sample has no customer or channel, so both are filled for every event. A CSV carries no
+    key, so on either way a review is keyed by its text, label and occurrence among equal ones."""
     from moodwire.operators.corpus import decode_lines
 
-    lines = read_corpus_table(spark, corpus_path).select("line_id", "line")
+    lines = read_corpus(spark, corpus_path, corpus_format).select("line_id", "line")
     sample = sample_fixed_size(parse_labeled_lines(decode_lines(lines)), n, seed)
     if csv_root:
         csv_sink.write_labeled_csv(sample.select("text", "label"), csv_root)
-        hop = csv_sink.read_labeled_csv(spark, csv_root)
-        # The CSV carries no key; a content hash plus a per-row tie breaker keys the reviews.
-        sample = hop.withColumn("line_id", F.xxhash64("text", "label", F.monotonically_increasing_id()))
-    reviews = sample.select("line_id", "text", F.lit(None).cast("string").alias("customer_id"),
-                            F.lit(None).cast("string").alias("channel"))
-    events = review_events(reviews, "line_id", seed).persist()
+        sample = csv_sink.read_labeled_csv(spark, csv_root)
+    sample = sample.select(F.coalesce("text", F.lit("")).alias("text"), "label")  # CSV reads empty text as null
+    occurrence = F.row_number().over(Window.partitionBy("text", "label").orderBy(F.lit(0)))
+    keyed = sample.withColumn("occurrence", occurrence)
+    reviews = keyed.select(F.md5(F.to_json(F.struct("text", "label", "occurrence"))).alias("key"), "text", F.lit(None).cast("string").alias("customer_id"),
+                           F.lit(None).cast("string").alias("channel"))
+    events = review_events(reviews, "key", seed).persist()
     try:
         publish_events(events, topic_location, fmt)
         return events.count()

@@ -32,13 +32,16 @@ def score_shared_documents_job(spark: SparkSession, folder: str, version: str =
 def vectorize(df: DataFrame, key: str, num_buckets: int, text_col: str = "text") -> DataFrame:
     """Hashed token counts: one row per (key, bucket) with tf and the row's n_tokens; a row
     with no tokens gives one row with a null bucket and tf 0."""
-    toks = df.select(F.col(key), tokens(F.col(text_col)).alias("t"))
-    toks = toks.withColumn("n_tokens", F.size("t").cast("int"))
-    exploded = toks.select(key, "n_tokens", F.explode_outer("t").alias("tok"))
-    bucket = F.when(F.col("tok").isNotNull(), token_bucket(F.col("tok"), num_buckets))
-    return (exploded.groupBy(key, bucket.alias("bucket"), "n_tokens")
-            .agg(F.count("tok").cast("int").alias("tf"))
-            .select(key, "bucket", "tf", "n_tokens"))
+    found = F.transform(tokens(F.col(text_col)), lambda t: token_bucket(t, F.lit(num_buckets)))
+    rows = df.select(F.col(key), F.array_sort(found).alias("b")).withColumn("n_tokens", F.size("b"))
+    # Equal buckets stand together once sorted: a run's length is its last place less the one before.
+    n, b = F.col("n_tokens"), F.col("b")
+    last = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == n - 1) | (F.get(b, i) != F.get(b, i + 1)))
+    rows = rows.withColumn("last", F.when(n > 0, last))
+    runs = F.transform("last", lambda at, k: F.struct(
+        F.get(b, at).alias("bucket"), (at - F.coalesce(F.get("last", k - 1), F.lit(-1))).alias("tf")))
+    return (rows.select(key, "n_tokens", F.explode_outer(runs).alias("run"))
+            .select(key, "run.bucket", F.coalesce("run.tf", F.lit(0)).alias("tf"), "n_tokens"))
 
 
 def vectorize_text_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:

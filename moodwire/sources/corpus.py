@@ -23,6 +23,13 @@ def read_corpus_text(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").cast("binary").alias("line")))
 
 
+def read_corpus(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A corpus given as a table of raw lines (``parquet``) or as text files (``text``)."""
+    if fmt not in ("parquet", "text"):
+        raise ValueError("a corpus is 'parquet' or 'text'")
+    return read_corpus_text(spark, path) if fmt == "text" else read_corpus_table(spark, path)
+
+
 def scan_labeled_text(lines: DataFrame) -> DataFrame:
     """(line_id, value): each line as text, with bytes that are not valid UTF-8 removed.
     White space, carriage returns, case and genuine U+FFFD characters are kept."""

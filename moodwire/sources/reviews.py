@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire import storage
+
 # Options that make a CSV round trip exact: quotes are doubled (never backslash-escaped),
 # quoted fields may hold line breaks, and white space around values is kept.
 CSV_OPTIONS = {
@@ -20,34 +27,37 @@ CSV_OPTIONS = {
 REVIEW_COLUMNS = ("text", "customer_id", "channel")
 
 
-def read_csv_by_header(spark: SparkSession, path: str, columns: tuple[str, ...] | list[str],
-                       key: str | None = None) -> DataFrame:
-    """Read CSV files by header name; every value is a string, a column missing from the header
-    reads as null and extra columns are ignored. A missing path is an error.
-
-    Files with quoted line breaks cannot be split, so one file is one task: write many files.
-    """
-    df = spark.read.options(**CSV_OPTIONS).csv(path)
-    present = set(df.columns)
-    cols = ([F.col(key).cast("long").alias(key)] if key and key in present else []) + [
-        (F.col(c) if c in present else F.lit(None)).cast("string").alias(c) for c in columns]
-    return df.select(*cols)
-
+def csv_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The paths of files landing in ``folder``, as a stream; their content is not read."""
+    reader = (spark.readStream.format("binaryFile")
+              .schema("path string, modificationTime timestamp, length long, content binary"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select("path")
 
-def read_review_csv(spark: SparkSession, path: str, key: str | None = "row_id") -> DataFrame:
-    """A review CSV as (row_id if present, text, customer_id, channel)."""
-    return read_csv_by_header(spark, path, REVIEW_COLUMNS, key)
 
+def read_csv_files(spark: SparkSession, files: list[str], columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """Read CSV files by header name, each by its own header; every value is a string, a column
+    missing from a file's header reads as null and extra columns are ignored.
 
-def review_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                      header_columns: tuple[str, ...] = ("row_id", "text", "customer_id", "channel", "label",
-                                                          "rating", "created_at")) -> DataFrame:
-    """Review CSV files landing in ``folder``, as a stream read by header name."""
-    schema = ", ".join(f"`{c}` string" for c in header_columns)
-    reader = spark.readStream.options(**CSV_OPTIONS).schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.csv(folder)
-    key = F.col("row_id").cast("long") if "row_id" in header_columns else F.lit(None).cast("long")
-    return df.select(key.alias("row_id"), *[(F.col(c) if c in header_columns else F.lit(None)).cast("string").alias(c)
-                                            for c in REVIEW_COLUMNS])
+    Spark reads CSV columns by position, so files are grouped by header first (one short read
+    each, from the driver). Files with quoted line breaks cannot be split: write many files.
+    """
+    by_header = defaultdict(list)
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for path, line in zip(files, pool.map(lambda f: storage.first_line(spark, f), files)):
+            if line is not None:
+                by_header[tuple(next(csv.reader([line])))].append(path)
+    parts = [spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))]
+    for header, paths in by_header.items():
+        rows = spark.read.options(**CSV_OPTIONS).schema(", ".join(f"_{i} string" for i in range(len(header)))).csv(paths)
+        parts.append(rows.select(*[(F.col(f"_{header.index(c)}") if c in header else F.lit(None).cast("string")).alias(c)
+                                   for c in columns]))
+    return reduce(DataFrame.unionByName, parts[1:] or parts)
+
+
+def read_review_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Review CSV files (a folder, or a list of files) as (row_id, text, customer_id, channel);
+    row_id is null where a file has none. A missing path is an error."""
+    files = path if isinstance(path, list) else [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    return read_csv_files(spark, sorted(files), ("row_id", *REVIEW_COLUMNS)).withColumn("row_id", F.col("row_id").cast("long"))

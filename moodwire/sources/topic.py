@@ -58,13 +58,13 @@ def read_topic_history(spark: SparkSession, location: str, fmt: str = "parquet",
 
 
 def read_topic_stream(spark: SparkSession, location: str, fmt: str = "parquet", topic: str = "reviews_raw",
-                      starting_offsets: str = "latest", max_per_trigger: int | None = None,
+                      starting_offsets: str | datetime = "latest", max_per_trigger: int | None = None,
                       options: dict | None = None, schema: str = TOPIC_SCHEMA,
                       keep: tuple[str, ...] = ()) -> DataFrame:
     """The topic as an unbounded stream of messages.
 
     ``starting_offsets`` is ``latest`` (only messages that arrive after the query is defined)
-    or ``earliest``; a restarted query continues from its checkpoint either way. For Kafka,
+    or ``earliest``, or for a folder the time after which files count; a restarted query continues from its checkpoint either way. For Kafka,
     ``max_per_trigger`` caps offsets per micro-batch; for a folder, files per micro-batch.
     """
     if fmt == "kafka":
@@ -80,8 +80,9 @@ def read_topic_stream(spark: SparkSession, location: str, fmt: str = "parquet",
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     df = reader.load(stream_path(spark, location))
     if starting_offsets == "latest":
-        start = datetime.now(timezone.utc)
-        df = df.where(F.col("_metadata.file_modification_time") > F.lit(start))
+        starting_offsets = datetime.now(timezone.utc)
+    if isinstance(starting_offsets, datetime):
+        df = df.where(F.col("_metadata.file_modification_time") > F.lit(starting_offsets))
     elif starting_offsets != "earliest":
         raise ValueError("starting_offsets is 'latest' or 'earliest'")
     return _normalise(df, keep)

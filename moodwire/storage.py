@@ -50,6 +50,31 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(p).getModificationTime())
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 text file (compressed files too), or None if it is empty."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(p)
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return jvm.java.io.BufferedReader(reader).readLine()
+    finally:
+        stream.close()
+
+
+def remember(spark: SparkSession, path: str, value: str) -> str:
+    """The one line kept in the file ``path``; the first call writes ``value`` there."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.writeBytes(value)
+        out.close()
+        fs.rename(draft, p)  # whole or not at all
+    return first_line(spark, path)
+
+
 def batch_ids_of(paths: list[str]) -> list[int]:
     """Batch numbers of attempt folders returned by ``committed_batch_paths``."""
     return [int(p.rstrip("/").split("/")[-2].split("=")[1]) for p in paths]

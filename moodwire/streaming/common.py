@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,16 +34,20 @@ class RunKey:
         return self.value
 
 
-def starting_offsets_for(spark: SparkSession, checkpoint: str, starting_offsets: str) -> str:
-    """The starting position to ask the source for. Once the checkpoint exists the query
-    resumes from its committed offsets; a folder topic's file log already holds every file seen
-    before, so the time filter of ``latest`` must not apply again (it would skip files that
-    arrived while the query was stopped)."""
+def starting_offsets_for(spark: SparkSession, checkpoint: str, starting_offsets: str,
+                         fmt: str = "parquet") -> str | datetime:
+    """The starting position to ask the source for, the same at every restart.
+
+    Kafka keeps its own positions. For a folder topic, ``latest`` becomes the time of the first
+    start, kept in the checkpoint folder: a restart then reads the files that arrived while the
+    query was stopped, and never older ones, even if no micro-batch had finished before.
+    """
     from moodwire import storage
 
-    if storage.exists(spark, f"{checkpoint.rstrip('/')}/metadata"):
-        return "earliest"
-    return starting_offsets
+    if fmt == "kafka" or starting_offsets != "latest":
+        return starting_offsets
+    now = datetime.now(timezone.utc).isoformat()
+    return datetime.fromisoformat(storage.remember(spark, f"{checkpoint.rstrip('/')}/started_at", now))
 
 
 def require_checkpoint(checkpoint: str | None) -> str:

@@ -3,12 +3,15 @@ republish it on the enriched topic, and record rows written per batch and sink."
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import storage
 from moodwire.model.stored import StoredModel
+from moodwire.model.train import SentimentModel
 from moodwire.operators.enrich import ENRICHED_FIELDS, enrich_events
 from moodwire.operators.events import decode_events
 from moodwire.sinks import store as store_sink
@@ -20,6 +23,20 @@ from moodwire.tables import spread
 METRICS_SCHEMA = "batch_id bigint, sink string, rows bigint"
 
 
+# What scores the stream: a stored model, a trained one, or any function that appends the four
+# prediction fields to events, such as ``enrich_with_external_scorer`` with its scorer filled in.
+Scorer = StoredModel | SentimentModel | Callable[[DataFrame], DataFrame]
+
+
+def scored_by(scorer: Scorer, events: DataFrame) -> DataFrame:
+    """The enriched fields of every event."""
+    if isinstance(scorer, StoredModel):
+        scored = enrich_events(events, scorer)
+    else:
+        scored = scorer.score(events) if isinstance(scorer, SentimentModel) else scorer(events)
+    return scored.select(*ENRICHED_FIELDS)
+
+
 class SinkFailed(RuntimeError):
     """At least one sink failed for a micro-batch (all sinks were tried first)."""
 
@@ -32,7 +49,7 @@ class EnrichBatch:
     earlier write of it); with ``"continue"`` the failing sink misses the batch.
     """
 
-    def __init__(self, model: StoredModel, checkpoint: str, store_root: str | None,
+    def __init__(self, model: Scorer, checkpoint: str, store_root: str | None,
                  topic_location: str | None = None, metrics_root: str | None = None, on_error: str = "fail",
                  store_fmt: str = "parquet", topic_fmt: str = "parquet", topic: str = "reviews_enriched",
                  store_options: dict | None = None, topic_options: dict | None = None):
@@ -58,7 +75,7 @@ class EnrichBatch:
             return
         spark = batch.sparkSession
         run = self.key.get(spark)
-        enriched = enrich_events(spread(batch), self.model).select(*ENRICHED_FIELDS).persist()
+        enriched = scored_by(self.model, spread(batch)).persist()
         failures, written = [], []
         try:
             rows = enriched.count()
@@ -78,22 +95,26 @@ class EnrichBatch:
 
 def raw_event_stream(spark: SparkSession, topic_location: str, fmt: str = "parquet", starting_offsets: str = "latest",
                      max_per_trigger: int | None = None, options: dict | None = None,
-                     keep: tuple[str, ...] = ()) -> DataFrame:
+                     keep: tuple[str, ...] = (), topic: str = "reviews_raw") -> DataFrame:
     """The raw topic as a stream of decoded events (the fixed event schema)."""
-    msgs = read_topic_stream(spark, topic_location, fmt, starting_offsets=starting_offsets,
+    msgs = read_topic_stream(spark, topic_location, fmt, topic, starting_offsets=starting_offsets,
                              max_per_trigger=max_per_trigger, options=options, keep=keep)
     return decode_events(msgs, keep=list(dict.fromkeys(keep)), value_col="value")
 
 
-def start_enrichment(spark: SparkSession, topic_location: str, model: StoredModel, checkpoint: str,
+def start_enrichment(spark: SparkSession, topic_location: str, model: Scorer, checkpoint: str,
                      store_root: str | None, enriched_topic: str | None = None, metrics_root: str | None = None,
                      fmt: str = "parquet", starting_offsets: str = "latest", max_per_trigger: int | None = None,
                      on_error: str = "fail", available_now: bool = False, source_options: dict | None = None,
-                     **sink_options) -> StreamingQuery:
+                     raw_topic: str = "reviews_raw", **sink_options) -> StreamingQuery:
     """Consume the raw topic, enrich every micro-batch once and write it to the store and,
-    if given, the enriched topic. Returns the running query."""
-    starting_offsets = starting_offsets_for(spark, require_checkpoint(checkpoint), starting_offsets)
-    stream = raw_event_stream(spark, topic_location, fmt, starting_offsets, max_per_trigger, source_options)
+    if given, the enriched topic. Returns the running query.
+
+    ``sink_options`` go to ``EnrichBatch``. Unless ``topic_fmt`` says otherwise, events read from
+    Kafka are also republished there."""
+    sink_options = {"topic_fmt": "kafka" if fmt == "kafka" else "parquet", **sink_options}
+    starting_offsets = starting_offsets_for(spark, require_checkpoint(checkpoint), starting_offsets, fmt)
+    stream = raw_event_stream(spark, topic_location, fmt, starting_offsets, max_per_trigger, source_options, topic=raw_topic)
     fn = EnrichBatch(model, checkpoint, store_root, enriched_topic, metrics_root, on_error, **sink_options)
     return start(stream, checkpoint, fn, "append", available_now, name=None)
 

@@ -48,7 +48,7 @@ class ReplaceResult:
 
 
 def _resume(spark: SparkSession, checkpoint: str, source: dict) -> dict:
-    return {**source, "starting_offsets": starting_offsets_for(spark, checkpoint, source.get("starting_offsets", "latest"))}
+    return {**source, "starting_offsets": starting_offsets_for(spark, checkpoint, source.get("starting_offsets", "latest"), source.get("fmt", "parquet"))}
 
 
 def valid_enriched_stream(spark: SparkSession, topic_location: str, model: StoredModel, **source) -> DataFrame:

@@ -14,20 +14,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Session setting: the number of partitions that ``spread`` deals a table scan into.
+SCAN_PARTITIONS = "spark.moodwire.scanPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a table scan over the cluster's cores when it gives fewer partitions than
-    that (small files, one Parquet row group). Large inputs already come in at least that many
-    splits and pass through untouched, so this never adds a shuffle at scale.
+    """Deal a table scan round-robin over as many partitions as ``SCAN_PARTITIONS`` names.
 
-    Call it on a scan (or a projection or filter of one): the split count is then known from
-    file metadata without running anything. Filters and column pruning still reach the scan.
+    Off unless the session sets it: it shuffles the whole table, which only pays for small
+    tables written as one file with one row group, where a scan would keep one core busy.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df if partitions is None or df.isStreaming else df.repartition(int(partitions))
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:

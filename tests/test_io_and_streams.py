@@ -179,8 +179,7 @@ def test_review_csv_without_row_id(spark, scratch):
     assert reviews_to_raw_topic(spark, path, scratch + "/topic", review_format="csv") == 3
     ev = read_back_events(spark, scratch + "/topic").collect()
     assert len({e.event_id for e in ev}) == 3
-    q = start_reviews_to_raw_topic(spark, scratch + "/csv/*", scratch + "/topic2", scratch + "/cp", available_now=True,
-                                   header_columns=("text", "customer_id", "channel"))
+    q = start_reviews_to_raw_topic(spark, scratch + "/csv/*", scratch + "/topic2", scratch + "/cp", available_now=True)
     q.awaitTermination()
     ev2 = read_back_events(spark, scratch + "/topic2").collect()
     assert len(ev2) == 3 and len({e.event_id for e in ev2}) == 3
@@ -279,3 +278,140 @@ def test_kafka_paths_build_the_connector_options(spark):
     # Without the connector on the classpath the source is reported missing, not silently replaced.
     with pytest.raises(Exception, match="(?i)kafka"):
         T.read_topic_stream(spark, "broker:9092", fmt="kafka", starting_offsets="earliest")
+
+
+def _land(spark, folder: str, rows: list[tuple], columns: str) -> None:
+    """One made-up review CSV with its own header."""
+    from moodwire.sources.reviews import CSV_OPTIONS
+
+    spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").options(**CSV_OPTIONS).csv(folder)
+
+
+def test_reviews_are_read_by_each_files_header(spark, scratch):
+    from moodwire.plans.intake import read_back_events
+    from moodwire.sources.reviews import read_review_csv
+    from moodwire.streaming.intake import start_reviews_to_raw_topic
+
+    landing = scratch + "/landing"
+    _land(spark, landing, [(1, "good, really", "C1", "web")], "row_id long, text string, customer_id string, channel string")
+    _land(spark, landing, [("app", "C2", "4", "bad\nthing")], "channel string, customer_id string, rating string, text string")
+    want = {("good, really", "C1", "web"), ("bad\nthing", "C2", "app")}
+    assert {tuple(r)[1:] for r in read_review_csv(spark, landing).collect()} == want
+
+    def run():
+        start_reviews_to_raw_topic(spark, landing, scratch + "/topic", scratch + "/cp", available_now=True).awaitTermination()
+        return {(e.text, e.customer_id, e.channel) for e in read_back_events(spark, scratch + "/topic").collect()}
+
+    assert len(run()) == 2
+    _land(spark, landing, [("C3", "fine")], "customer_id string, text string")
+    got = run()
+    assert {(t, c) for t, c, _ in got} == {("good, really", "C1"), ("bad\nthing", "C2"), ("fine", "C3")} and want <= got
+
+
+def test_failed_first_batch_then_restart_reads_only_new_messages(spark, sf0001, scratch):
+    import time
+
+    from moodwire.streaming.common import starting_offsets_for
+
+    msgs = read_table(spark, sf0001, "raw_messages")
+    topic, cp, st = scratch + "/topic", scratch + "/cp", scratch + "/store"
+    msgs.where("partition = 0").coalesce(1).write.mode("append").parquet(topic)
+    time.sleep(1.2)
+
+    def down(events):
+        raise IOError("made-up outage")
+
+    def start(scorer):
+        return E.start_enrichment(spark, topic, scorer, cp, st, starting_offsets="latest", available_now=True)
+
+    starting_offsets_for(spark, cp, "latest")  # as the first start does, before messages arrive
+    time.sleep(1.2)
+    msgs.where("partition = 1").coalesce(1).write.mode("append").parquet(topic)
+    with pytest.raises(Exception):
+        start(down).awaitTermination()
+    start(load_from_tables(spark, sf0001)).awaitTermination()
+    assert store_sink.read_store(spark, st).count() == msgs.where("partition = 1").count()
+
+
+@pytest.mark.parametrize("kind", ["trained", "outside"])
+def test_stream_takes_any_scorer(spark, sf0001, scratch, kind):
+    from functools import partial
+
+    from moodwire.model.train import train_sentiment_model
+
+    if kind == "trained":
+        rows = spark.createDataFrame([(i, *r) for i, r in enumerate([("good great", "positive"), ("bad awful", "negative")] * 20)],
+                                     "line_id long, text string, label string")
+        scorer, _ = train_sentiment_model(rows, version="v")
+    else:
+        def open_scorer():
+            def down(req: pd.DataFrame) -> pd.Series:
+                if len(req) > 1 or len(req["text"].iloc[0]) % 2:  # a made-up service that fails often
+                    raise RuntimeError("scorer failed")
+                return pd.Series([0.9])
+            return down
+        scorer = partial(enrich_with_external_scorer, open_scorer=open_scorer, version="v", give_up_after=50)
+    msgs, topic, st = read_table(spark, sf0001, "raw_messages"), scratch + "/topic", scratch + "/store"
+    for part in ("partition = 0", "partition <> 0"):  # the second after a restart
+        msgs.where(part).coalesce(1).write.mode("append").parquet(topic)
+        E.start_enrichment(spark, topic, scorer, scratch + "/cp", st, starting_offsets="earliest",
+                           available_now=True).awaitTermination()
+    versions = {r.model_version: r["count"] for r in store_sink.read_store(spark, st).groupBy("model_version").count().collect()}
+    assert sum(versions.values()) == msgs.count()
+    assert set(versions) == ({"v"} if kind == "trained" else {"v", "error"})
+
+
+def test_scorer_that_is_down_is_called_a_few_times_only(spark, scratch):
+    import os
+
+    calls = scratch + "-calls"
+    os.makedirs(calls)
+    events = spark.range(200).selectExpr("cast(id as string) event_id", "'c' customer_id", "'t' text").coalesce(1)
+
+    def open_scorer():
+        def down(req: pd.DataFrame) -> pd.Series:  # a made-up outage
+            open(f"{calls}/{len(os.listdir(calls))}", "w").close()
+            raise RuntimeError("down")
+        return down
+
+    assert {r.model_version for r in enrich_with_external_scorer(events, open_scorer, "v").collect()} == {"error"}
+    assert len(os.listdir(calls)) == 6
+
+
+def test_command_line_republishes_to_kafka(spark, sf0001, scratch, monkeypatch):
+    from moodwire.cli import main
+
+    started = []
+
+    class Query:
+        id = "q"
+
+        def awaitTermination(self):
+            pass
+
+    monkeypatch.setattr(E, "raw_event_stream", lambda *a, **k: None)
+    monkeypatch.setattr(E, "start", lambda stream, checkpoint, fn, *a, **k: started.append(fn) or Query())
+    main(["stream-enrich", "--topic", "broker:9092", "--format", "kafka", "--models", sf0001, "--store", scratch + "/store",
+          "--enriched-topic", "broker:9092", "--enriched-topic-name", "scored", "--checkpoint", scratch + "/cp"])
+    assert (started[0].topic_fmt, started[0].topic, started[0].topic_location) == ("kafka", "scored", "broker:9092")
+    events = spark.createDataFrame([("e", "c", "good", "web", "t", {"source": "s"})],
+                                   "event_id string, customer_id string, text string, channel string, "
+                                   "timestamp_utc string, metadata map<string,string>")
+    with pytest.raises(E.SinkFailed) as failed:  # the connector is not on the classpath
+        started[0](events, 0)
+    assert "kafka" in str(failed.value.__cause__).lower()
+
+
+def test_text_corpus_and_csv_hop(spark, scratch):
+    from moodwire.plans.intake import corpus_to_raw_topic, corpus_to_sample_csv, read_back_events
+
+    lines = ["__label__2 good: fine", "__label__1 bad: poor", "__label__1 bad: poor", "no label"]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(scratch + "/corpus")
+    _, rows = corpus_to_sample_csv(spark, scratch + "/corpus", scratch + "/sample", corpus_format="text")
+    assert rows == 3
+
+    def events(topic, csv_root=None):
+        corpus_to_raw_topic(spark, scratch + "/corpus", topic, csv_root=csv_root, corpus_format="text")
+        return sorted((e.text, e.customer_id, e.channel) for e in read_back_events(spark, topic).collect())
+
+    assert events(scratch + "/direct") == events(scratch + "/hop", scratch + "/hop-csv")
