@@ -11,36 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.llm import packing, passages, quality_model, quality_rules, simhash
-from moodwire.llm.common import staged
+from moodwire.llm.common import in_small_batches, staged
 from moodwire.tables import read_table
 
 
 def quality_rules_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; short ones may stay."""
-    return quality_rules.keep_passing(docs, "any-length-1")
+    return quality_rules.keep_passing(in_small_batches(docs), "any-length-1")
 
 
 def quality_classifier_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier takes for good; it learns from all labelled documents of the corpus."""
+    docs = in_small_batches(docs)
     model = quality_model.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), F.lit(True))
     return docs.where(quality_model.score_column(docs, model) >= 0.5)
 
 
 def near_duplicates_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return simhash.keep_one_per_group(docs)
+    return simhash.keep_one_per_group(in_small_batches(docs))
 
 
 def repeated_passages_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier document has; n_chars follows the text."""
-    cut = passages.remove_repeated_passages(docs)
+    cut = passages.remove_repeated_passages(in_small_batches(docs))
     return cut.withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))) \
         .select(*docs.columns)
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of every document and their places in training sequences."""
-    return packing.pack_documents(docs, packing.read_tokenizer())
+    return packing.pack_documents(in_small_batches(docs), packing.read_tokenizer())
 
 
 STAGES = [

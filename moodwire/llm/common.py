@@ -35,3 +35,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after setting the session to hand Python 1,000 rows at a time, unless it has a setting of its own.
+
+    Spark's default of 10,000 whole texts takes hundreds of megabytes a task, in the executor and
+    again in its Python worker, and neither gives them back before the next step.
+    """
+    conf, key = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if conf.get(key, None) is None:
+        conf.set(key, "1000")
+    return docs

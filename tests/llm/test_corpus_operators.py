@@ -220,3 +220,18 @@ def test_every_stage_of_the_pipeline_takes_odd_and_empty_documents(spark, sf0001
             assert stage(spark, own, sf0001).columns == docs.columns
             assert stage(spark, own, sf0001).count() <= own.count()
         assert corpus_pipeline.STAGES[-1][1](spark, own, sf0001).count() >= own.count()
+
+
+def test_faster_split_finds_the_same_matches():
+    import random
+
+    import regex
+
+    from moodwire.llm.bpe import SPLIT_PATTERN, basic_plane_pattern
+
+    # Made-up texts of letters, marks, digits and all kinds of white space.
+    characters = [*map(chr, [*range(0x300), *range(0x660, 0x66A), *range(0x2000, 0x2030), 0x3000, 0x6F22, 0xFFFD]), "'s", "  "]
+    draw, fast, plain = random.Random(5), basic_plane_pattern(SPLIT_PATTERN), regex.compile(SPLIT_PATTERN)
+    for _ in range(5000):
+        text = "".join(draw.choices(characters, k=12))
+        assert fast.findall(text) == plain.findall(text)
