@@ -64,10 +64,10 @@ def model_save_load_job(spark: SparkSession, folder: str) -> DataFrame:
     fresh = spark.newSession()
     loaded = T.SentimentModel.load(fresh, path)
     rows = read_spread(spark, folder, "review_rows").select("row_id", "text")
-    a = model.score(rows).select("row_id", F.col("p_pos").alias("p_pos_saved"), F.col("sentiment_label").alias("label_saved"))
-    b = loaded.score(rows).select("row_id", F.col("p_pos").alias("p_pos_loaded"),
-                                  F.col("sentiment_label").alias("label_loaded"), "model_version")
-    return a.join(b, "row_id").select("row_id", "p_pos_saved", "p_pos_loaded", "label_saved", "label_loaded", "model_version")
+    before = model.score(rows).select("row_id", "text", F.col("p_pos").alias("p_pos_saved"),
+                                      F.col("sentiment_label").alias("label_saved"))
+    after = loaded.score(before).withColumnsRenamed({"p_pos": "p_pos_loaded", "sentiment_label": "label_loaded"})
+    return after.select("row_id", "p_pos_saved", "p_pos_loaded", "label_saved", "label_loaded", "model_version")
 
 
 def enrich_events_trained_model_job(spark: SparkSession, folder: str) -> DataFrame:
