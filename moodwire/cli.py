@@ -9,6 +9,7 @@
                                       [--store-format parquet|mongodb] [--store-option KEY=VALUE ...]
                                       [--starting-offsets latest|earliest] [--on-error fail|continue]
                                       [--available-now]
+    python -m moodwire compact-store  --store DIR
     python -m moodwire stream-intake  --landing DIR --topic LOCATION --checkpoint DIR [--available-now]
 
 Each command prints one JSON line reporting what it wrote.
@@ -70,6 +71,12 @@ def _stream_enrich(spark, a) -> dict:
     return out
 
 
+def _compact_store(spark, a) -> dict:
+    from moodwire.sinks.store import compact_store
+
+    return compact_store(spark, a.store)
+
+
 def _stream_intake(spark, a) -> dict:
     from moodwire.streaming.intake import start_reviews_to_raw_topic
 
@@ -129,6 +136,10 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--available-now", action="store_true")
     s.set_defaults(fn=_stream_enrich)
 
+    s = sub.add_parser("compact-store", help="rewrite a Parquet store's many small batch files as few larger ones")
+    s.add_argument("--store", required=True)
+    s.set_defaults(fn=_compact_store)
+
     s = sub.add_parser("stream-intake", help="publish review CSV files as raw events as they land")
     s.add_argument("--landing", required=True)
     s.add_argument("--topic", required=True)

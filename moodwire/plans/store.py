@@ -115,10 +115,7 @@ def sink_enriched_topic(docs: DataFrame, topic_location: str, fmt: str = "parque
 
 
 def sink_enriched_topic_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every stored document, then return each document's message with its _id beside
-    it for checking (the published messages themselves never carry it)."""
-    docs = read_spread(spark, folder, "enriched_docs")
+    """Publish every stored document and return the messages as read back from the topic."""
     location = new_run_dir(spark, "enriched_topic")
-    sink_enriched_topic(docs, location)
-    cols = [c for c in store_sink.ENRICHED_COLUMNS if c in docs.columns]
-    return docs.select("_id", F.to_json(F.struct(*cols)).alias("value"))
+    sink_enriched_topic(read_spread(spark, folder, "enriched_docs"), location)
+    return topic_sink.read_published(spark, location).select("key", F.col("value").cast("string").alias("value"))

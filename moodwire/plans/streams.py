@@ -99,9 +99,13 @@ def stream_customer_sentiment_totals_job(spark: SparkSession, folder: str, versi
     return ST.customer_totals(spark, d + "/updates")
 
 
-def stream_windowed_sentiment_watermark_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
+def stream_windowed_sentiment_watermark_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION,
+                                            topic: str | None = None) -> DataFrame:
+    """Label counts per hour of event time. ``topic`` is a folder read file by file as the files
+    arrived (default: the raw messages, all at once), so that the watermark moves on in between."""
     d = new_run_dir(spark, "stream_windowed")
-    run_to_end(ST.start_windowed_sentiment(spark, table_path(folder, "raw_messages"), stored_model(spark, folder, version),
-                                           d + "/out", d + "/checkpoint", available_now=True, **SOURCE))
+    run_to_end(ST.start_windowed_sentiment(spark, topic or table_path(folder, "raw_messages"), stored_model(spark, folder, version),
+                                           d + "/out", d + "/checkpoint", available_now=True,
+                                           max_per_trigger=1 if topic else None, **SOURCE))
     schema = "window_start timestamp, window_end timestamp, sentiment_label string, events bigint, batch_id bigint"
     return storage.read_batches(spark, d + "/out", schema).drop("batch_id")

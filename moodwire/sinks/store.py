@@ -38,6 +38,14 @@ def read_store(spark: SparkSession, root: str, schema: T.StructType = ENRICHED_S
     return storage.read_batches(spark, root, schema)
 
 
+def compact_store(spark: SparkSession, root: str, schema: T.StructType = ENRICHED_SCHEMA) -> dict:
+    """Rewrite the store's many small batch files as few larger ones without changing its content.
+    Returns the number of files that readers open before and after."""
+    before = len(read_store(spark, root, schema).inputFiles())
+    storage.compact_batches(spark, root, schema)
+    return {"files_before": before, "files_after": len(read_store(spark, root, schema).inputFiles())}
+
+
 def replace_store(docs: DataFrame, root: str) -> str:
     """Write ``docs`` as the new current version of a replaced store; readers of
     ``current_store`` switch at the job commit."""

@@ -39,22 +39,11 @@ def read_published(spark: SparkSession, location: str, fmt: str = "parquet") ->
     """Messages of a folder topic written by ``publish``: every committed publish, and of
     per-batch publishes the newest attempt of each batch."""
     schema = "key binary, value binary, topic string"
-
-    def load(paths):
-        if fmt == "text":
-            return spark.read.text(paths).select(F.lit(None).cast("binary").alias("key"),
-                                                 F.col("value").cast("binary").alias("value"),
-                                                 F.lit(None).cast("string").alias("topic"))
-        return spark.read.format(fmt).schema(schema).load(paths)
-
-    parts = [load(p) for p in [f"{location.rstrip('/')}/{v}" for v in storage.list_dirs(spark, location, "v")]
-             if storage.is_committed(spark, p)]
-    batches = storage.committed_batch_paths(spark, location)
-    if batches:
-        parts.append(load(batches))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    single = [p for p in [f"{location.rstrip('/')}/{v}" for v in storage.list_dirs(spark, location, "v")]
+              if storage.is_committed(spark, p)]
+    if fmt == "text":
+        lines = spark.read.schema("value string").text([*single, *storage.committed_batch_paths(spark, location)])
+        return lines.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                            F.lit(None).cast("string").alias("topic"))
+    batches = storage.read_batches(spark, location, schema, fmt)
+    return batches.unionByName(spark.read.format(fmt).schema(schema).load(single)) if single else batches

@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -75,9 +78,14 @@ def remember(spark: SparkSession, path: str, value: str) -> str:
     return first_line(spark, path)
 
 
+def _batch_and_attempt(path: str) -> tuple[int, str]:
+    batch, attempt = path.rstrip("/").rsplit("/", 1)[-1][1:].split("-", 1)
+    return int(batch), attempt
+
+
 def batch_ids_of(paths: list[str]) -> list[int]:
     """Batch numbers of attempt folders returned by ``committed_batch_paths``."""
-    return [int(p.rstrip("/").split("/")[-2].split("=")[1]) for p in paths]
+    return [_batch_and_attempt(p)[0] for p in paths]
 
 
 def new_version_name() -> str:
@@ -112,34 +120,85 @@ def read_current(spark: SparkSession, root: str, fmt: str = "parquet", schema=No
 
 
 def write_batch(df: DataFrame, root: str, run_key: str, batch_id: int, fmt: str = "parquet", **options) -> str:
-    """Write one micro-batch under ``root/run=<run_key>/batch=<batch_id>/<attempt>``.
+    """Write one micro-batch as the folder ``root/run=<run_key>/b<batch_id>-<attempt>``.
 
     Every attempt is a new folder, and readers take only the newest committed attempt of each
     batch, so writing a batch number again replaces that batch instead of adding rows.
     ``run_key`` identifies the checkpoint, so a new checkpoint never shadows older output.
     """
-    path = f"{root.rstrip('/')}/run={run_key}/batch={int(batch_id):012d}/{new_version_name()}"
+    path = f"{root.rstrip('/')}/run={run_key}/b{int(batch_id):012d}-{new_version_name()}"
     df.write.format(fmt).options(**options).mode("errorifexists").save(path)
     return path
 
 
-def committed_batch_paths(spark: SparkSession, root: str, run: str | None = None) -> list[str]:
-    """The newest committed attempt folder of every batch of every run (or of one run) under ``root``."""
-    out = []
-    root = root.rstrip("/")
-    for run in ([f"run={run}"] if run else list_dirs(spark, root, "run=")):
-        for batch in list_dirs(spark, f"{root}/{run}", "batch="):
-            folder = f"{root}/{run}/{batch}"
-            for attempt in reversed(list_dirs(spark, folder, "v")):
-                if is_committed(spark, f"{folder}/{attempt}"):
-                    out.append(f"{folder}/{attempt}")
-                    break
-    return out
+def committed_batch_paths(spark: SparkSession, root: str, run: str | None = None, after: str = "") -> list[str]:
+    """The newest committed attempt folder of every batch of every run (or of one run) under ``root``.
+
+    One listing per run finds all attempts; those not later than the attempt ``after`` are skipped.
+    """
+    out, root = [], root.rstrip("/")
+    for folder in ([f"run={run}"] if run else list_dirs(spark, root, "run=")):
+        found = None
+        for name in reversed(list_dirs(spark, f"{root}/{folder}", "b")):
+            batch, attempt = _batch_and_attempt(name)
+            if batch != found and attempt > after and is_committed(spark, f"{root}/{folder}/{name}"):
+                out.append(f"{root}/{folder}/{name}")
+                found = batch
+    return sorted(out)
+
+
+# In compacted folders: the run and batch that a row came from.
+BATCH = "_batch"
+
+
+def _compacted(spark: SparkSession, run_folder: str) -> tuple[list[str], str]:
+    """The newest compacted copy of a run's batches, if any, and the last attempt that it covers."""
+    for name in reversed(list_dirs(spark, run_folder, "upto-")):
+        path = current_version(spark, f"{run_folder}/{name}")
+        if path:
+            return [path], name.removeprefix("upto-")
+    return [], ""
+
+
+def _rows_by_batch(spark: SparkSession, loose: list[str], compacted: list[str], schema, fmt: str, options: dict) -> DataFrame:
+    """Rows of single batches and of compacted ones, less those of batches written again since."""
+    schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
+    parts = []
+    if loose:
+        batch = F.regexp_extract("_metadata.file_path", r"(run=[^/]+/b\d+)-[^/]+/[^/]+$", 1)
+        parts.append(spark.read.format(fmt).options(**options).schema(schema).load(loose).select("*", batch.alias(BATCH)))
+    if compacted:
+        again = ["/".join(p.split("/")[-2:]).split("-v")[0] for p in loose]
+        rows = spark.read.schema(with_batch).parquet(*compacted)
+        parts.append(rows.where(~F.col(BATCH).isin(again)) if again else rows)
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], with_batch)
 
 
 def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet", **options) -> DataFrame:
     """All committed batches under ``root`` as one table (empty with ``schema`` if none)."""
-    paths = committed_batch_paths(spark, root)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).options(**options).schema(schema).load(paths)
+    root, loose, compacted = root.rstrip("/"), [], []
+    for run in list_dirs(spark, root, "run="):
+        whole, upto = _compacted(spark, f"{root}/{run}")
+        compacted += whole
+        loose += committed_batch_paths(spark, root, run.removeprefix("run="), upto)
+    return _rows_by_batch(spark, loose, compacted, schema, fmt, options).drop(BATCH)
+
+
+def compact_batches(spark: SparkSession, root: str, schema) -> None:
+    """Gather the many small Parquet files of every run's batches into few large ones.
+
+    Readers then look at the compacted copy and at batches written after it; a compacted batch
+    that is written again still replaces its own rows. The copy counts only once it is whole, so
+    readers never see both, and one that stops midway changes nothing. A batch being written
+    meanwhile is later than all that are copied and stays out. The copy holds the run's whole
+    content: compact when many batches have gathered, not after each.
+    """
+    root = root.rstrip("/")
+    for run in list_dirs(spark, root, "run="):
+        whole, upto = _compacted(spark, f"{root}/{run}")
+        loose = committed_batch_paths(spark, root, run.removeprefix("run="), upto)
+        if loose:
+            upto = max(_batch_and_attempt(p)[1] for p in loose)
+            rows = _rows_by_batch(spark, loose, whole, schema, "parquet", {})
+            write_version(rows.hint("rebalance"), f"{root}/{run}/upto-{upto}")

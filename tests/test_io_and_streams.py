@@ -415,3 +415,47 @@ def test_text_corpus_and_csv_hop(spark, scratch):
         return sorted((e.text, e.customer_id, e.channel) for e in read_back_events(spark, topic).collect())
 
     assert events(scratch + "/direct") == events(scratch + "/hop", scratch + "/hop-csv")
+
+
+def test_compaction_keeps_content_and_a_compacted_batch_can_be_replaced(spark, scratch):
+    def write(batch, rows, run="r"):
+        storage.write_batch(spark.createDataFrame([(batch, i) for i in range(rows)], "b long, i long"), scratch, run, batch)
+
+    def counts():
+        return {r.b: r["count"] for r in storage.read_batches(spark, scratch, "b long, i long").groupBy("b").count().collect()}
+
+    for batch in range(6):
+        write(batch, batch + 1)
+    write(9, 2, run="other")
+    before = counts()
+    storage.compact_batches(spark, scratch, "b long, i long")
+    assert counts() == before
+    assert len(storage.read_batches(spark, scratch, "b long, i long").inputFiles()) == 2  # one per run
+    write(2, 10)
+    write(6, 4)
+    assert counts() == {**before, 2: 10, 6: 4}
+    storage.compact_batches(spark, scratch, "b long, i long")
+    storage.compact_batches(spark, scratch, "b long, i long")
+    assert counts() == {**before, 2: 10, 6: 4}
+
+
+def test_windowed_counts_drop_an_event_that_comes_too_late(spark, sf0001, scratch):
+    import json
+
+    from moodwire.streaming.stateful import start_windowed_sentiment
+
+    def arrive(*hours):  # made-up reviews, one file
+        rows = [(json.dumps({"event_id": f"e{h}", "customer_id": "c", "text": "t", "channel": "web", "metadata": {"source": "s"},
+                             "timestamp_utc": f"2026-05-01T{h}:00+00:00"}).encode(),) for h in hours]
+        spark.createDataFrame(rows, "value binary").coalesce(1).write.mode("append").parquet(scratch + "/topic")
+
+    def run():
+        start_windowed_sentiment(spark, scratch + "/topic", load_from_tables(spark, sf0001), scratch + "/out", scratch + "/cp",
+                                 available_now=True, starting_offsets="earliest").awaitTermination()
+
+    arrive("10:05", "20:00")
+    run()
+    arrive("10:10", "19:00", "23:30")  # the first is over two hours behind the latest event
+    run()
+    rows = storage.read_batches(spark, scratch + "/out", "window_start timestamp, events bigint").collect()
+    assert {r.window_start.hour: r.events for r in rows} == {10: 1, 19: 1, 20: 1}
