@@ -99,17 +99,18 @@ def encode_json(df: DataFrame, fields: list[str] | None = None, keep: list[str]
     return df.select(*(keep or []), F.to_json(F.struct(*[F.col(f) for f in fields])).alias("value"))
 
 
-def decode_events(messages: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """Decode message bytes into the six event fields with the fixed schema.
+def decode_events(messages: DataFrame, value_col: str = "value", keep: list[str] | None = None,
+                  schema: StructType = RAW_EVENT_SCHEMA) -> DataFrame:
+    """Decode message bytes into the fields of ``schema``, by default the six of a raw event.
 
-    A null, empty, non-UTF-8, non-JSON or non-object message keeps its row with all six fields
+    A null, empty, non-UTF-8, non-JSON or non-object message keeps its row with all fields
     null. Members match by exact name; non-string values become their JSON text; a metadata
     member that is not an object is null without affecting the other fields.
     """
     text = F.col(value_col).cast("string")
     # Parsed as the first of two array members, the other null: anything after the object changes
     # their number or makes the array invalid.
-    members = F.when(F.is_valid_utf8(text), F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(RAW_EVENT_SCHEMA), STRICT_JSON))
+    members = F.when(F.is_valid_utf8(text), F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), STRICT_JSON))
     keep = [c for c in messages.columns if c != value_col] if keep is None else keep
     # The one-element inline parses each message exactly once: the optimizer cannot push a
     # later filter on the decoded fields below a generator and re-inline the parse into it.

@@ -108,6 +108,39 @@ def threshold_sweep_job(spark: SparkSession, folder: str, version: str = DEFAULT
         f"stack({len(SWEEP_PAIRS)}, {stack}) as (pos_threshold, neg_threshold, positive, neutral, negative)")
 
 
+def threshold_quality_on_reviews_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """How well each pair of thresholds reproduces the reviews' own labels: correct ones and mean F1.
+
+    A review matters only through its label and the thresholds that its p_pos reaches, so reviews
+    are first counted per such cell (a few hundred at most), and only cells are judged per pair.
+    """
+    pos = [round(0.5 + 0.05 * i, 2) for i in range(10)]
+    neg = [round(0.05 + 0.05 * i, 2) for i in range(10)]
+    labelled = clean_review_text(read_spread(spark, folder, "review_rows")).where(F.col("label").isin(*S.LABELS))
+    p = F.col("p_pos")
+    cells = score(labelled.select("text", "label"), stored_model(spark, folder, version)).groupBy(
+        "label", F.size(F.filter(F.lit(pos), lambda t: p >= t)).alias("above"),
+        F.size(F.filter(F.lit(neg), lambda t: p <= t)).alias("below")).agg(F.count(F.lit(1)).alias("n"))
+    none = spark.range(1).select(F.lit(S.NEUTRAL).alias("label"), F.lit(0).alias("above"), F.lit(0).alias("below"), F.lit(0).alias("n"))
+    pairs = F.array(*[F.struct(F.lit(a).alias("pos_threshold"), F.lit(b).alias("neg_threshold"), F.lit(i).alias("i"), F.lit(j).alias("j"))
+                      for i, a in enumerate(pos) for j, b in enumerate(neg)])
+    judged = cells.unionByName(none).select("*", F.inline(pairs)).withColumn(
+        "predicted", F.when(F.col("above") > F.col("i"), S.POSITIVE)
+        .when(F.col("below") >= len(neg) - F.col("j"), S.NEGATIVE).otherwise(S.NEUTRAL))
+
+    def total(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    def f1(label: str):
+        own, said = F.col("label") == label, F.col("predicted") == label
+        size = total(own) + total(said)
+        return F.when(size > 0, 2 * total(own & said) / size).otherwise(0.0)
+
+    return judged.groupBy("pos_threshold", "neg_threshold").agg(
+        F.sum("n").alias("reviews"), total(F.col("label") == F.col("predicted")).alias("correct"),
+        (sum(f1(label) for label in S.LABELS) / 3).alias("macro_f1"))
+
+
 # The quantiles reported for threshold tuning.
 P_POS_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 

@@ -4,21 +4,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodwire.functions.timestamps import utc_date
 
 from moodwire import storage
+from moodwire.operators.events import RAW_EVENT_SCHEMA, decode_events
 from moodwire.operators.validate import validate_raw_events, validate_enriched_events
 from moodwire.plans.common import decoded_messages
 from moodwire.session import new_run_dir
 from moodwire.sources.topic import read_topic_history
-from moodwire.tables import read_spread, read_table, table_path
+from moodwire.tables import read_spread, read_table, spread, table_path
 
 
 def scan_topic_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic_history(spark, table_path(folder, "raw_messages")).select("partition", "offset", "broker_ts", "value")
 
 
+# Members of an enriched message; some producers also publish a churn risk.
+PUBLISHED_SCHEMA = T.StructType([
+    *RAW_EVENT_SCHEMA.fields,
+    T.StructField("sentiment_label", T.StringType()), T.StructField("sentiment_score", T.DoubleType()),
+    T.StructField("confidence", T.DoubleType()), T.StructField("churn_risk_score", T.DoubleType()),
+    T.StructField("churn_risk_label", T.StringType()), T.StructField("model_version", T.StringType()),
+])
+
+
+def enriched_topic_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of the enriched topic as stored, with its decoded members: what consumers
+    received. A score that is not a JSON number is null and leaves the other members alone."""
+    msgs = spread(read_topic_history(spark, table_path(folder, "enriched_messages")))
+    return decode_events(msgs, keep=["msg_id", "partition", "offset", "broker_ts", "value"], schema=PUBLISHED_SCHEMA)
+
+
+def reconcile_store_and_enriched_topic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Events whose distinct predictions differ between the document store and the enriched topic,
+    since either sink can fail alone. Both sides meet in one aggregation, combined map-side, that
+    keeps per event only its few distinct (label, version) pairs."""
+    sides = [side.select("event_id", F.struct("sentiment_label", "model_version").alias("prediction"), F.lit(stored).alias("in_store"))
+             for side, stored in ((read_table(spark, folder, "enriched_docs"), True), (enriched_topic_history_job(spark, folder), False))]
+    both, in_store = sides[0].unionByName(sides[1]).where(F.col("event_id").isNotNull()), F.col("in_store")
+
+    def of(side):
+        return F.array_sort(F.collect_set(F.when(side, F.col("prediction"))))
+
+    events = both.groupBy("event_id").agg(F.count_if(in_store).alias("stored"), F.count_if(~in_store).alias("published"),
+                                          (of(in_store) == of(~in_store)).alias("alike"))
+    difference = F.when(F.col("published") == 0, "store_only").when(F.col("stored") == 0, "topic_only").otherwise("prediction")
+    return events.where(~F.col("alike")).select("event_id", difference.alias("difference"), "stored", "published")
+
+
 def decode_events_json_job(spark: SparkSession, folder: str) -> DataFrame:
     return decoded_messages(spark, folder)
 
