@@ -111,6 +111,10 @@ def test_restart_adds_only_new_files_and_skips_empty_batches(spark, sf0001, scra
     assert store_sink.read_store(spark, st).count() == msgs.count()
     # The empty restart left no batch folder behind.
     assert len(storage.committed_batch_paths(spark, st)) == 2
+    from moodwire.cli import main
+
+    assert main(["compact-store", "--store", st]) == 0
+    assert store_sink.read_store(spark, st).count() == msgs.count()
 
 
 def test_versions_switch_only_on_commit(spark, scratch):
