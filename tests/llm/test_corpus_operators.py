@@ -130,6 +130,21 @@ def test_later_copies_of_a_passage_go_and_offsets_point_to_them(spark, odd):
     assert sorted(str(r["text"]) for r in passages.remove_repeated_passages(odd).collect()) == sorted(str(t) for _, t in ODD)
 
 
+def test_only_stretches_that_one_earlier_place_holds_are_removed(spark):
+    names = [f"Country{i}" for i in range(24)]
+    rng = random.Random(8)
+    digits = ", ".join(rng.choice("01") for _ in range(400))
+    texts = [*(f"We went to {a}, {b}, and home again on day {i}." for i, (a, b) in enumerate(zip(names, names[1:]))), ", ".join(names), digits]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["text"] for r in passages.remove_repeated_passages(docs).orderBy("doc_id").collect()] == texts
+
+
+def test_a_text_that_repeats_itself_keeps_the_first_occurrence(spark):
+    docs = spark.createDataFrame([(1, "again and " * 200)], "doc_id long, text string")
+    kept = passages.remove_repeated_passages(docs).first()["text"].split()
+    assert 20 <= len(kept) <= 60 and kept[:2] == ["again", "and"]
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark, odd):
     texts = made_up_texts(120)
     near = [t.rsplit(" ", 1)[0] + " changed" for t in texts[:60]] + texts[60:80]
