@@ -145,6 +145,25 @@ def test_a_text_that_repeats_itself_keeps_the_first_occurrence(spark):
     assert 20 <= len(kept) <= 60 and kept[:2] == ["again", "and"]
 
 
+def test_unpunctuated_short_and_unspaced_repeats_are_removed(spark):
+    rng = random.Random(9)
+
+    def around(n: int) -> str:
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+
+    shared = [around(55) for _ in range(40)]
+    docs = [(i, f"{around(30)} {s} {around(25)}") for i, s in enumerate(shared + shared)]
+    # Made-up sentences: one copied as a whole line, one inside a longer line.
+    chinese = "我们昨天在城外的小山上看见了三只白色的鸟它们一直飞到天黑以后才回到河边的树林里去休息"
+    docs += [(100, "One.\nA short line\nTwo."), (101, "Three.\nA short line\nFour."),
+             (102, f"他说。{chinese}。好"), (103, f"她又说。{chinese}。不好")]
+    rows = {r["doc_id"]: r for r in passages.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert not any(rows[i]["removed"] for i in [*range(40), 100, 102])
+    left = [len(rows[40 + i]["text"].split()) for i in range(40)]
+    assert max(left) < 55 + 30 and all(rows[40 + i]["removed"] for i in range(40))
+    assert rows[101]["text"] == "Three.\nFour." and rows[103]["text"] == "她又说。不好"
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark, odd):
     texts = made_up_texts(120)
     near = [t.rsplit(" ", 1)[0] + " changed" for t in texts[:60]] + texts[60:80]
