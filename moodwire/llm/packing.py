@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.llm.common import staged
+
 SEQUENCE_TOKENS = 2048
 # Pieces packed together. The loss from sequences left open at the end shrinks with this number.
 GROUP_PIECES = 100_000
@@ -154,26 +156,33 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
     return bins, offsets
 
 
-def pack(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS, key: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
     """Add sequence_id and offset (its place there, without gaps from 0) to every piece.
 
     Pieces (doc_id, piece, length and any others, at most ``capacity`` long) are dealt evenly
-    over ``groups`` by a hash of their key, so no document or source gathers in one task; each
+    over ``groups`` by a hash of ``key``, so no document or source gathers in one task; each
     group is packed longest first. The result depends on the rows alone, not on their order.
     """
-    order = ["length", "doc_id", "piece"]
+    order = list(dict.fromkeys(["length", "doc_id", "piece", *key]))
 
-    def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(order, ascending=[False, True, True], kind="stable")
+    def place(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(order, ascending=[c != "length" for c in order], kind="stable")
         bins, offsets = sum_of_squares(rows["length"].tolist(), capacity)
-        return rows.drop(columns="_group").assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
+        return rows.drop(columns="_group").assign(sequence_id=(int(group[0]) << 32) + bins, offset=offsets)
 
     schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes) + ", sequence_id long, offset long"
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*key), F.lit(groups)))
     return dealt.groupBy("_group").applyInPandas(place, schema)
 
 
 def pack_documents(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenise and pack whole documents; ids are returned as their CRC-32, not carried along."""
-    pieces = token_pieces(docs, definition, capacity=capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, groups=1 + docs.count() // GROUP_PIECES, capacity=capacity)
+    """Tokenise and pack whole documents: the pieces with their ids, sequence_id and offset.
+
+    Pieces are written once with a row number, which deals them evenly even if many documents
+    share a doc_id or have none. Only their lengths are gathered for packing, not their ids.
+    """
+    numbered = token_pieces(docs, definition, capacity=capacity).withColumn("row", F.monotonically_increasing_id())
+    pieces = staged(numbered, "packing")
+    groups = 1 + pieces.count() // GROUP_PIECES
+    placed = pack(pieces.select("row", "doc_id", "piece", "length"), groups, capacity, key=("row",))
+    return pieces.join(placed.select("row", "sequence_id", "offset"), "row").drop("row")

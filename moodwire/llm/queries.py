@@ -39,7 +39,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces and their places in training sequences of 2,048 tokens."""
     packed = packing.pack_documents(read_table(spark, folder, "documents"), packing.read_tokenizer())
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

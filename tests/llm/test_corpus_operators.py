@@ -76,6 +76,19 @@ def test_packing_keeps_every_token_and_leaves_no_gaps(spark, odd):
     assert len(sequences) <= 1.05 * sum(r["length"] for r in packed) / capacity + 4
 
 
+def test_packed_documents_keep_their_ids_and_spread_without_doc_ids(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    definition, texts = packing.read_tokenizer(), made_up_texts(200)
+    whole = Tokenizer.from_str(definition)
+    rows = packing.pack_documents(spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string"), definition).collect()
+    found = sorted(np.frombuffer(bytes(r["ids"]), "<u4").tolist() for r in rows if r["length"] < packing.SEQUENCE_TOKENS and not r["start"])
+    expected = sorted(whole.encode(t, add_special_tokens=False).ids + [0] for t in texts)
+    assert found == [ids for ids in expected if len(ids) < packing.SEQUENCE_TOKENS]
+    assert len({r["sequence_id"] >> 32 for r in rows}) > 3
+
+
 def test_word_tokenizer_equals_the_library_on_every_kind_of_character():
     from tokenizers import Tokenizer
 
