@@ -41,11 +41,27 @@ def winnow(tokens: list[str]) -> set[int]:
     return {min(range(at, min(at + WINDOW, len(hashes))), key=hashes.__getitem__) for at in range(max(1, len(hashes) - WINDOW + 1))}
 
 
+def telling_phrases(name: str, tokens: list[str]) -> list[str]:
+    """The first places in a template of its name's words, and of its version after the word before it."""
+    wanted = set(re.findall(r"[a-z]+|\d+(?=\.)|(?<=\.)\d+", name.lower())) & set(tokens)
+    out, at = [], 0
+    while wanted and at < len(tokens):
+        start = at
+        while at < len(tokens) and tokens[at] in wanted:
+            at += 1
+        if at > start:
+            out.append(" ".join(tokens[max(0, start - tokens[start].isdigit()):at]))
+            wanted -= set(tokens[start:at])
+        at += 1
+    return out
+
+
 class TemplateIndex:
     """Inverted index from winnowed word triples to templates and positions."""
 
     def __init__(self, templates: dict[str, str]) -> None:
         self.words = {name: _TOKEN.findall(body.lower()) for name, body in templates.items()}
+        self.telling = {name: telling_phrases(name, tokens) for name, tokens in self.words.items()}
         self.index = defaultdict(list)
         for name, tokens in self.words.items():
             for at in winnow(tokens):
@@ -86,7 +102,8 @@ def align(template: list[str], tokens: list[str], start: int) -> tuple[int, int,
 def find_licences(text: bytes, index: TemplateIndex, least: float = LEAST_COVERAGE) -> list[tuple[str, float, int, int]]:
     """(licence, coverage, start, end) of every occurrence; offsets count characters of the text.
 
-    Coverage is the matched share of the template's words. Each stretch of a document is reported
+    Coverage is the matched share of the template's words; those that tell its name and version
+    must all be there. Each stretch of a document is reported
     once, for the template that matches most words there.
     """
     written = text.decode("utf-8", "replace")
@@ -98,8 +115,12 @@ def find_licences(text: bytes, index: TemplateIndex, least: float = LEAST_COVERA
             if last is None or start > last + BAND:
                 last = start
                 n, first, end = align(template, tokens, start)
-                if n >= least * len(template):
-                    hits.append((n, name, n / len(template), first, end))
+                while n >= least * len(template):
+                    stretch = f" {' '.join(tokens[first:end + 1])} "
+                    if all(f" {phrase} " in stretch for phrase in index.telling[name]):
+                        hits.append((n, name, n / len(template), first, end))
+                    # The last of several copies in reach is found first.
+                    n, first, end = align(template, tokens[:first], start)
     if not hits:
         return []
     spans = [m.span() for m in _TOKEN.finditer(written)]

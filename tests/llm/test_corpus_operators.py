@@ -231,6 +231,20 @@ def test_licence_notices_are_found_where_they_are(spark, odd):
     assert licences.scan_licences(odd).count() == 0
 
 
+def test_licences_are_told_apart_and_every_copy_is_found():
+    templates = licences.read_templates()
+    index = licences.TemplateIndex(templates)
+
+    def found(text: str) -> list[str]:
+        return [m[0] for m in licences.find_licences(text.encode(), index)]
+
+    assert found("This work is licensed under the GNU General Public License, version 2.") == []
+    assert found("Licensed under the Apache License, Version 1.0.") == []
+    assert found("This work is licensed under the GNU Lesser General Public License, version 3.") == ["LGPL-3.0 notice"]
+    assert found("Released under the MIT License. " * 4) == ["MIT notice"] * 4
+    assert all(found(body) == [name] for name, body in templates.items())
+
+
 @pytest.mark.parametrize(("module", "label", "folds", "threshold"), [(quality_model, "quality", 3, 0.5), (toxicity, "toxic", 4, 0.3)])
 def test_classifiers_hold_on_labels_they_have_not_seen(spark, sf001, module, label, folds, threshold):
     docs, labels = (spark.read.parquet(f"{sf001}/../sf0.1/{t}.parquet") for t in ("documents", "labels"))
