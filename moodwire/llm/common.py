@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from moodwire.session import new_run_dir
 
@@ -26,6 +29,22 @@ def per_text(fn: Callable[[bytes], object], returns: str, arrow_type: pa.DataTyp
     return apply(F.col(column).cast("binary"))
 
 
+def map_rows(df: DataFrame, fn: Callable[[Iterator[tuple]], Iterable[tuple]], schema: T.StructType | str, batch: int = 5_000) -> DataFrame:
+    """``fn`` over the rows of each partition in their order, as tuples; it yields tuples of ``schema``.
+
+    Rows pass through in small batches, so ``fn`` holds only what it keeps itself.
+    """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = iter(fn(r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))))
+        while ready := list(islice(rows, batch)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*ready), arrow)], schema=arrow)
+
+    return df.mapInArrow(run, schema)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the shared folder and read back.
 

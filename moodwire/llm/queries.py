@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm import bpe, licences, neighbours, packing, passages, quality_model, quality_rules, sharding, simhash, toxicity
+from moodwire.llm import bpe, divergence, licences, neighbours, packing, passages, quality_model, quality_rules, sharding, simhash, toxicity
 from moodwire.llm.labelled import fold
 from moodwire.tables import read_table
 
@@ -79,3 +79,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the smallest doc_id reachable over near-duplicate links."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's use of words differs from the other sources of its language and from the language."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))
