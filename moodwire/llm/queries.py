@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm import bpe, divergence, licences, neighbours, packing, passages, quality_model, quality_rules, sharding, simhash, toxicity
+from moodwire.llm import bpe, divergence, licences, neighbours, packing, passages, quality_model, quality_rules, sharding, simhash, substrings, toxicity
 from moodwire.llm.labelled import fold
 from moodwire.tables import read_table
 
@@ -84,3 +84,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How each source's use of words differs from the other sources of its language and from the language."""
     return divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier in the corpus."""
+    cut = substrings.remove_repeated_strings(read_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return cut.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
