@@ -25,6 +25,7 @@ RAW_EVENT_SCHEMA = StructType([
 RAW_EVENT_FIELDS = [f.name for f in RAW_EVENT_SCHEMA.fields]
 
 # JSON as the standard defines it: no single-quoted strings, no bare NaN or Infinity.
+MARK = "_end_of_message"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Channels a review lacking one may be given (social is documented but never drawn).
@@ -108,10 +109,16 @@ def decode_events(messages: DataFrame, value_col: str = "value", keep: list[str]
     member that is not an object is null without affecting the other fields.
     """
     text = F.col(value_col).cast("string")
-    # Parsed as the first of two array members, the other null: anything after the object changes
-    # their number or makes the array invalid.
-    members = F.when(F.is_valid_utf8(text), F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), STRICT_JSON))
+    # Parsed as the first of two array members, the second an object with a mark. Anything after the
+    # message's own object changes their number, hides the mark or makes the array invalid.
+    marked = StructType([*schema.fields, StructField(MARK, StringType())])
+    members = F.when(F.is_valid_utf8(text), F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":"1"}}]')), ArrayType(marked), STRICT_JSON))
     keep = [c for c in messages.columns if c != value_col] if keep is None else keep
     # The one-element inline parses each message exactly once: the optimizer cannot push a
     # later filter on the decoded fields below a generator and re-inline the parse into it.
-    return messages.select(*keep, F.inline(F.transform(F.array(members), lambda m: F.when(F.size(m) == 2, F.get(m, F.lit(0))))))
+    def whole(m: Column) -> Column:
+        event = F.get(m, F.lit(0))
+        fields = F.struct(*(event[f].alias(f) for f in schema.names))
+        return F.when((F.size(m) == 2) & event.isNotNull() & F.get(m, F.lit(1))[MARK].isNotNull(), fields)
+
+    return messages.select(*keep, F.inline(F.transform(F.array(members), whole)))

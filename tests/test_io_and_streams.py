@@ -273,6 +273,35 @@ def test_external_scorer_timeout_marks_only_slow_rows(spark):
     assert got == {"e1": "ext-v1", "e2": "error"}
 
 
+def test_refused_and_hanging_rows_cost_only_themselves():
+    import time
+
+    from moodwire.operators.enrich import RequestScoring
+
+    calls = []
+
+    def scorer(req: pd.DataFrame) -> pd.Series:  # a made-up service
+        calls.append(len(req))
+        if req["customer_id"].isna().any():
+            raise ValueError("no customer")
+        if (req["text"] == "hang").any():
+            time.sleep(0.4)
+        return pd.Series([0.9] * len(req))
+
+    def failed(refused: set, hanging: set, n: int = 40) -> set:
+        calls.clear()
+        rows = pd.DataFrame({"text": ["hang" if i in hanging else "t" for i in range(n)], "customer_id": [None if i in refused else "c" for i in range(n)]})
+        scoring = RequestScoring(scorer, 0.05, 3)
+        found = scoring.score(rows)
+        scoring.close()
+        return {i for i, p in enumerate(found) if p != p}
+
+    assert failed(set(range(10, 16)), set()) == set(range(10, 16))  # more refusals in a row than unreached calls that end a batch
+    assert failed({7}, set()) == {7} and len(calls) < 14
+    assert failed({3}, {0, 11, 25, 39}) == {0, 3, 11, 25, 39}
+    assert failed(set(), set(), 0) == set() and not calls
+
+
 def test_kafka_paths_build_the_connector_options(spark):
     from moodwire.sources import topic as T
 
@@ -375,7 +404,7 @@ def test_scorer_that_is_down_is_called_a_few_times_only(spark, scratch):
     def open_scorer():
         def down(req: pd.DataFrame) -> pd.Series:  # a made-up outage
             open(f"{calls}/{len(os.listdir(calls))}", "w").close()
-            raise RuntimeError("down")
+            raise ConnectionError("down")
         return down
 
     assert {r.model_version for r in enrich_with_external_scorer(events, open_scorer, "v").collect()} == {"error"}

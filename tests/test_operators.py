@@ -191,7 +191,8 @@ def test_text_after_the_json_object_makes_a_message_invalid(spark):
     from moodwire.operators.events import decode_events
 
     # Made up for the test: messages with something after their object.
-    bad = ['{"event_id":"e"} x', '{"event_id":"e"},{"event_id":"f"}', '{"event_id":"e"}]', '[{"event_id":"e"}]', ""]
+    bad = ['{"event_id":"e"} x', '{"event_id":"e"},{"event_id":"f"}', '{"event_id":"e"}]', '[{"event_id":"e"}]', "",
+           '{"event_id":"e"},null] x', '{"event_id":"e"},{}]', '{"event_id":"e"},null', "null", "null,null"]
     rows = spark.createDataFrame([(m.encode(),) for m in [*bad, '{"event_id":"e"}', ' {"event_id":"e"}\n']], "value binary")
     assert [r["event_id"] for r in decode_events(rows).collect()] == [None] * len(bad) + ["e", "e"]
 
