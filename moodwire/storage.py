@@ -3,13 +3,14 @@
 Replacing a table means writing a new version folder next to the old ones; a version counts
 only once Spark's job commit has written its ``_SUCCESS`` marker, so a reader sees either the
 old or the new content, never a mix. Nothing is deleted: old versions stay until an operator
-removes them. Folder listing goes through the Hadoop FileSystem API on the driver (metadata
+removes them. Newer and older are told by numbers in the folders' names, never by a clock. Folder listing goes through the Hadoop FileSystem API on the driver (metadata
 only), so the same code works on HDFS and object stores.
 """
 
 from __future__ import annotations
 
-import time
+import json
+import re
 import uuid
 from functools import reduce
 
@@ -88,14 +89,15 @@ def batch_ids_of(paths: list[str]) -> list[int]:
     return [_batch_and_attempt(p)[0] for p in paths]
 
 
-def new_version_name() -> str:
-    """Sortable by time, unique across writers."""
-    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _next_version(spark: SparkSession, folder: str, prefix: str = "") -> str:
+    """A name that sorts after every version in ``folder`` so far, finished or not; unique across writers."""
+    numbers = [re.match(r"v(\d+)-", name.removeprefix(prefix)) for name in list_dirs(spark, folder, prefix + "v")]
+    return f"v{max((int(n[1]) for n in numbers if n), default=0) + 1:020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_version(df: DataFrame, root: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new version of the table at ``root``; return its folder."""
-    path = f"{root.rstrip('/')}/{new_version_name()}"
+    path = f"{root.rstrip('/')}/{_next_version(df.sparkSession, root)}"
     df.write.format(fmt).options(**options).mode("errorifexists").save(path)
     return path
 
@@ -126,79 +128,89 @@ def write_batch(df: DataFrame, root: str, run_key: str, batch_id: int, fmt: str
     batch, so writing a batch number again replaces that batch instead of adding rows.
     ``run_key`` identifies the checkpoint, so a new checkpoint never shadows older output.
     """
-    path = f"{root.rstrip('/')}/run={run_key}/b{int(batch_id):012d}-{new_version_name()}"
+    run, batch = f"{root.rstrip('/')}/run={run_key}", f"b{int(batch_id):012d}-"
+    path = f"{run}/{batch}{_next_version(df.sparkSession, run, batch)}"
     df.write.format(fmt).options(**options).mode("errorifexists").save(path)
     return path
 
 
-def committed_batch_paths(spark: SparkSession, root: str, run: str | None = None, after: str = "") -> list[str]:
-    """The newest committed attempt folder of every batch of every run (or of one run) under ``root``.
-
-    One listing per run finds all attempts; those not later than the attempt ``after`` are skipped.
-    """
+def committed_batch_paths(spark: SparkSession, root: str, run: str | None = None) -> list[str]:
+    """The newest committed attempt folder of every batch of every run (or of one run) under ``root``."""
     out, root = [], root.rstrip("/")
     for folder in ([f"run={run}"] if run else list_dirs(spark, root, "run=")):
-        found = None
-        for name in reversed(list_dirs(spark, f"{root}/{folder}", "b")):
-            batch, attempt = _batch_and_attempt(name)
-            if batch != found and attempt > after and is_committed(spark, f"{root}/{folder}/{name}"):
-                out.append(f"{root}/{folder}/{name}")
-                found = batch
+        _, holders = _contents(spark, f"{root}/{folder}", merged=False)
+        out += [f"{root}/{folder}/{name}" for _, name in holders.values()]
     return sorted(out)
 
 
-# In compacted folders: the run and batch that a row came from.
+# In merged folders: the batch that a row came from.
 BATCH = "_batch"
+MERGE_AT = 8  # as many merged folders of one level are merged into one of the next
 
 
-def _compacted(spark: SparkSession, run_folder: str) -> tuple[list[str], str]:
-    """The newest compacted copy of a run's batches, if any, and the last attempt that it covers."""
-    for name in reversed(list_dirs(spark, run_folder, "upto-")):
-        path = current_version(spark, f"{run_folder}/{name}")
-        if path:
-            return [path], name.removeprefix("upto-")
-    return [], ""
+def _contents(spark: SparkSession, run_folder: str, merged: bool = True) -> tuple[dict[str, dict], dict[int, tuple[str, str]]]:
+    """What readers of a run see: merged folders with their lists, and per batch its newest attempt and the folder holding it.
 
-
-def _rows_by_batch(spark: SparkSession, loose: list[str], compacted: list[str], schema, fmt: str, options: dict) -> DataFrame:
-    """Rows of single batches and of compacted ones, less those of batches written again since."""
+    A merged folder's list names the attempt of every batch in it and the merged folders that it
+    replaces. It is written before the folder, so it is there once the folder counts.
+    """
+    names, lists, holders = list_dirs(spark, run_folder), {}, {}
+    for name in names if merged else []:
+        if name.startswith("merged") and is_committed(spark, f"{run_folder}/{name}"):
+            lists[name] = json.loads(first_line(spark, f"{run_folder}/{name}.list"))
+    replaced = {name for held in lists.values() for name in held["replaces"]}
+    lists = {name: held for name, held in lists.items() if name not in replaced}
+    for name, held in lists.items():
+        for batch, attempt in held["batches"].items():
+            holders[int(batch)] = max(holders.get(int(batch), ("", "")), (attempt, name))
+    for name in reversed([n for n in names if n.startswith("b")]):
+        batch, attempt = _batch_and_attempt(name)
+        if attempt > holders.get(batch, ("", ""))[0] and is_committed(spark, f"{run_folder}/{name}"):
+            holders[batch] = attempt, name
+    return lists, holders
+
+
+def _rows(spark: SparkSession, run_folder: str, lists: dict[str, dict], holders: dict[int, tuple[str, str]],
+          schema, fmt: str = "parquet", options: dict | None = None) -> list[DataFrame]:
+    """Rows of single batches, and of merged folders less those of batches written again since."""
     schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
-    parts = []
+    parts, loose = [], [f"{run_folder}/{name}" for _, name in holders.values() if name.startswith("b")]
     if loose:
-        batch = F.regexp_extract("_metadata.file_path", r"(run=[^/]+/b\d+)-[^/]+/[^/]+$", 1)
-        parts.append(spark.read.format(fmt).options(**options).schema(schema).load(loose).select("*", batch.alias(BATCH)))
-    if compacted:
-        again = ["/".join(p.split("/")[-2:]).split("-v")[0] for p in loose]
-        rows = spark.read.schema(with_batch).parquet(*compacted)
+        batch = F.regexp_extract("_metadata.file_path", r"/b(\d+)-[^/]+/[^/]+$", 1).cast("long")
+        parts.append(spark.read.format(fmt).options(**(options or {})).schema(schema).load(loose).select("*", batch.alias(BATCH)))
+    for name, held in lists.items():
+        rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(f"{run_folder}/{name}")
+        again = [int(batch) for batch in held["batches"] if holders[int(batch)][1] != name]
         parts.append(rows.where(~F.col(BATCH).isin(again)) if again else rows)
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], with_batch)
+    return parts
 
 
 def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet", **options) -> DataFrame:
     """All committed batches under ``root`` as one table (empty with ``schema`` if none)."""
-    root, loose, compacted = root.rstrip("/"), [], []
-    for run in list_dirs(spark, root, "run="):
-        whole, upto = _compacted(spark, f"{root}/{run}")
-        compacted += whole
-        loose += committed_batch_paths(spark, root, run.removeprefix("run="), upto)
-    return _rows_by_batch(spark, loose, compacted, schema, fmt, options).drop(BATCH)
+    runs = [f"{root.rstrip('/')}/{run}" for run in list_dirs(spark, root, "run=")]
+    parts = [part for run in runs for part in _rows(spark, run, *_contents(spark, run), schema, fmt, options)]
+    return reduce(DataFrame.unionByName, parts).drop(BATCH) if parts else spark.createDataFrame([], schema)
 
 
 def compact_batches(spark: SparkSession, root: str, schema) -> None:
     """Gather the many small Parquet files of every run's batches into few large ones.
 
-    Readers then look at the compacted copy and at batches written after it; a compacted batch
-    that is written again still replaces its own rows. The copy counts only once it is whole, so
-    readers never see both, and one that stops midway changes nothing. A batch being written
-    meanwhile is later than all that are copied and stays out. The copy holds the run's whole
-    content: compact when many batches have gathered, not after each.
+    Single batches are merged into one folder. Once a level has MERGE_AT merged folders, they go
+    into one of the next level, so a row is written again only as often as the levels grow, and large files
+    stay as they are. A merged folder counts only once it is whole, and readers then skip what it replaces; one that
+    stops midway changes nothing. Batches written meanwhile are not on its list and are read by
+    themselves, and a batch written again replaces its own rows.
     """
-    root = root.rstrip("/")
-    for run in list_dirs(spark, root, "run="):
-        whole, upto = _compacted(spark, f"{root}/{run}")
-        loose = committed_batch_paths(spark, root, run.removeprefix("run="), upto)
-        if loose:
-            upto = max(_batch_and_attempt(p)[1] for p in loose)
-            rows = _rows_by_batch(spark, loose, whole, schema, "parquet", {})
-            write_version(rows.hint("rebalance"), f"{root}/{run}/upto-{upto}")
+    for run in (f"{root.rstrip('/')}/{name}" for name in list_dirs(spark, root, "run=")):
+        lists, holders = _contents(spark, run)
+        chosen, level = {name for _, name in holders.values() if name.startswith("b")}, 1
+        if not chosen:
+            continue
+        while len(same := [name for name in lists if name.startswith(f"merged{level}-")]) >= MERGE_AT - 1:
+            chosen, level = chosen | set(same), level + 1
+        held = {batch: holder for batch, holder in holders.items() if holder[1] in chosen}
+        replaced = {name: lists[name] for name in lists if name in chosen}
+        rows = reduce(DataFrame.unionByName, _rows(spark, run, replaced, holders, schema))
+        name = f"merged{level}-{uuid.uuid4().hex}"
+        remember(spark, f"{run}/{name}.list", json.dumps({"batches": {b: attempt for b, (attempt, _) in held.items()}, "replaces": sorted(replaced)}))
+        rows.hint("rebalance").write.mode("errorifexists").parquet(f"{run}/{name}")

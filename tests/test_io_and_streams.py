@@ -472,6 +472,48 @@ def test_compaction_keeps_content_and_a_compacted_batch_can_be_replaced(spark, s
     assert counts() == {**before, 2: 10, 6: 4}
 
 
+def test_stored_batches_do_not_depend_on_a_clock(spark, scratch, monkeypatch):
+    import time
+
+    def write(batch, value):
+        storage.write_batch(spark.createDataFrame([(value,)], "v long"), scratch, "r", batch)
+
+    def values():
+        return sorted(r.v for r in storage.read_batches(spark, scratch, "v long").collect())
+
+    for batch in range(3):
+        write(batch, batch)
+    storage.compact_batches(spark, scratch, "v long")
+    monkeypatch.setattr(time, "time_ns", lambda: 1)  # a restart on a host whose clock is far behind
+    monkeypatch.setattr(time, "time", lambda: 1e-9)
+    write(3, 3)
+    write(1, 10)
+    assert values() == [0, 2, 3, 10]
+
+
+def test_compaction_merges_by_levels(spark, scratch, monkeypatch):
+    import os
+
+    monkeypatch.setattr(storage, "MERGE_AT", 3)
+    expected = {}
+
+    def write(batch, value):
+        storage.write_batch(spark.createDataFrame([(batch, value)], "b long, v long"), scratch, "r", batch)
+        expected[batch] = value
+
+    levels = []
+    for turn in range(10):
+        for batch in (3 * turn, 3 * turn + 1, turn):  # the last one is written again
+            write(batch, turn)
+        storage.compact_batches(spark, scratch, "b long, v long")
+        assert {r.b: r.v for r in storage.read_batches(spark, scratch, "b long, v long").collect()} == expected
+        folders = [n for n in os.listdir(scratch + "/run=r") if n.startswith("merged") and not n.endswith((".list", ".crc"))]
+        levels.append(max(int(n[6]) for n in folders))
+    assert levels == [1, 1, 2, 2, 2, 2, 2, 2, 3, 3]
+    (live, _) = storage._contents(spark, scratch + "/run=r")
+    assert len(live) <= 4
+
+
 def test_windowed_counts_drop_an_event_that_comes_too_late(spark, sf0001, scratch):
     import json
 
