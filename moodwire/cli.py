@@ -3,7 +3,8 @@
     python -m moodwire sample-csv     --corpus PATH [--corpus-format parquet|text] --out DIR [--n 50000] [--seed 0]
     python -m moodwire publish-reviews --reviews PATH --topic LOCATION [--csv] [--format parquet|kafka]
     python -m moodwire score-requests --requests PATH --models DIR --out DIR --rejects DIR [--version V]
-    python -m moodwire stream-enrich  --topic LOCATION --models DIR --store DIR --checkpoint DIR
+    python -m moodwire stream-enrich  --topic LOCATION (--models DIR | --scorer MODULE:FUNCTION | --trained-model DIR)
+                                      --store DIR --checkpoint DIR
                                       [--enriched-topic LOCATION] [--metrics DIR] [--format parquet|kafka]
                                       [--topic-name T] [--enriched-format F] [--enriched-topic-name T]
                                       [--store-format parquet|mongodb] [--store-option KEY=VALUE ...]
@@ -54,10 +55,21 @@ def _score_requests(spark, a) -> dict:
 
 
 def _stream_enrich(spark, a) -> dict:
+    from functools import partial
+    from importlib import import_module
+
     from moodwire.model.stored import load_from_tables
+    from moodwire.model.train import SentimentModel
+    from moodwire.operators.enrich import enrich_with_external_scorer
     from moodwire.streaming.enrich import read_metrics, start_enrichment
 
-    model = load_from_tables(spark, a.models, a.version)
+    if a.scorer:
+        module, name = a.scorer.split(":")
+        model = partial(enrich_with_external_scorer, open_scorer=getattr(import_module(module), name), version=a.version)
+    elif a.trained_model:
+        model = SentimentModel.load(spark, a.trained_model)
+    else:
+        model = load_from_tables(spark, a.models, a.version)
     q = start_enrichment(spark, a.topic, model, a.checkpoint, a.store, a.enriched_topic, a.metrics, a.format,
                          a.starting_offsets, a.max_per_trigger, a.on_error, a.available_now, raw_topic=a.topic_name,
                          topic=a.enriched_topic_name, store_fmt=a.store_format,
@@ -118,7 +130,10 @@ def main(argv: list[str] | None = None) -> int:
 
     s = sub.add_parser("stream-enrich", help="enrich the raw topic into the store and the enriched topic")
     s.add_argument("--topic", required=True)
-    s.add_argument("--models", required=True)
+    scorer = s.add_mutually_exclusive_group(required=True)
+    scorer.add_argument("--models", help="folder of stored model tables")
+    scorer.add_argument("--trained-model", help="folder of a saved trained model")
+    scorer.add_argument("--scorer", metavar="MODULE:FUNCTION", help="opens a connection to an outside scorer, once per task")
     s.add_argument("--store", help="folder of a Parquet store")
     s.add_argument("--store-format", default="parquet")
     s.add_argument("--store-option", action="append", default=[], metavar="KEY=VALUE")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import sys
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.model.stored import DEFAULT_VERSION, score
+from moodwire.model.stored import DEFAULT_VERSION, StoredModel, score
 from moodwire.operators.enrich import ENRICHED_FIELDS, enrich_events
 from moodwire.operators.events import decode_events
 from moodwire.plans.common import enriched_messages, stored_model
 from moodwire.plans.intake import review_events
-from moodwire.plans.topic import dedupe_raw_events_job
+from moodwire.plans.topic import dedupe_raw_events_job, first_deliveries
 from moodwire.session import new_run_dir
 from moodwire.sinks import store as store_sink
 from moodwire.sinks import topic as topic_sink
@@ -73,6 +76,31 @@ def dedupe_enriched_store_job(spark: SparkSession, folder: str) -> DataFrame:
         "_id", "event_id", "sentiment_label", "model_version", "stored_at", "copies")
 
 
+def repair_enriched_store(docs: DataFrame, messages: DataFrame, model: StoredModel, store_root: str) -> DataFrame:
+    """Mend what failures left in a store, write it as the new version and return it with each document's ``action``.
+
+    Copies from replayed batches go, except the first. Documents whose scoring failed are scored
+    again (rescored), others stay (kept), and an event that no document carries is enriched and
+    added (added). ``messages`` holds one row per event id, as ``first_deliveries`` gives.
+    """
+    kept = copy_groups(docs).select(*ENRICHED_FIELDS)
+    failed = F.col("model_version") == "error"
+    rescored = score(kept.where(failed).drop(*PREDICTION), model, keep_p_pos=False).withColumn("action", F.lit("rescored"))
+    stored = docs.select("event_id").where(F.col("event_id").isNotNull()).distinct()
+    added = enrich_events(messages.join(stored, "event_id", "left_anti"), model).withColumn("action", F.lit("added"))
+    parts = [kept.where(~failed).withColumn("action", F.lit("kept")), rescored, added]
+    whole = reduce(DataFrame.unionByName, [p.select(*ENRICHED_FIELDS, "action") for p in parts])
+    return docs.sparkSession.read.parquet(store_sink.replace_store(whole, store_root))
+
+
+def repair_enriched_store_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    root = new_run_dir(spark, "repaired_store")
+    repaired = repair_enriched_store(read_spread(spark, folder, "enriched_docs"), first_deliveries(spark, folder),
+                                     stored_model(spark, folder, version), root)
+    print("documents per action:", {r["action"]: r["count"] for r in repaired.groupBy("action").count().collect()}, file=sys.stderr)
+    return repaired
+
+
 def upsert_enriched_store(store: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge on event_id: every batch row (origin batch), plus every store row whose event_id is
     null or absent from the batch (origin store). The batch must hold each event_id once."""

@@ -99,13 +99,16 @@ def duplicate_event_report_job(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("messages") >= 2))
 
 
-def dedupe_raw_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    """First delivery of every event id: earliest broker time, then partition, then offset.
-    A min over a struct is aggregated map-side, so a hot id costs one row per task."""
+def first_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """First delivery of every event id, with all its fields: earliest broker time, then partition, then
+    offset. The choice is aggregated map-side, so a hot id costs one row per task."""
     d = decoded_messages(spark, folder, keep=("msg_id", "broker_ts", "partition", "offset")).where(F.col("event_id").isNotNull())
-    first = F.min(F.struct("broker_ts", "partition", "offset", "msg_id", "customer_id", "text", "channel", "timestamp_utc"))
-    return (d.groupBy("event_id").agg(first.alias("m"))
-            .select("event_id", "m.msg_id", "m.customer_id", "m.text", "m.channel", "m.timestamp_utc"))
+    fields = F.struct("msg_id", "customer_id", "text", "channel", "timestamp_utc", "metadata")
+    return d.groupBy("event_id").agg(F.min_by(fields, F.struct("broker_ts", "partition", "offset")).alias("m")).select("event_id", "m.*")
+
+
+def dedupe_raw_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    return first_deliveries(spark, folder).drop("metadata")
 
 
 def metadata_source_counts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,13 +46,14 @@ class EnrichBatch:
 
     Every sink is tried even if an earlier one failed. With ``on_error="fail"`` the batch then
     raises, the query stops and a restart replays the batch (file sinks replace their own
-    earlier write of it); with ``"continue"`` the failing sink misses the batch.
+    earlier write of it). With ``"continue"`` the stream goes on: what the sink refused is kept,
+    with its predictions, in the folder ``owed`` until ``deliver_owed`` gets it through.
     """
 
     def __init__(self, model: Scorer, checkpoint: str, store_root: str | None,
                  topic_location: str | None = None, metrics_root: str | None = None, on_error: str = "fail",
                  store_fmt: str = "parquet", topic_fmt: str = "parquet", topic: str = "reviews_enriched",
-                 store_options: dict | None = None, topic_options: dict | None = None):
+                 store_options: dict | None = None, topic_options: dict | None = None, owed: str | None = None):
         if on_error not in ("fail", "continue"):
             raise ValueError("on_error is 'fail' or 'continue'")
         self.model = model
@@ -61,6 +62,7 @@ class EnrichBatch:
         self.on_error = on_error
         self.store_fmt, self.topic_fmt, self.topic = store_fmt, topic_fmt, topic
         self.store_options, self.topic_options = store_options, topic_options
+        self.owed = owed or f"{checkpoint.rstrip('/')}/owed"
 
     def sinks(self, enriched: DataFrame, run: str, batch_id: int):
         if self.store_root is not None or self.store_fmt != "parquet":
@@ -85,6 +87,8 @@ class EnrichBatch:
                     written.append((int(batch_id), name, int(rows)))
                 except Exception as e:  # every sink is tried before the batch fails
                     failures.append((name, e))
+                    if self.on_error == "continue":  # if this fails too, the batch does, and nothing is lost
+                        storage.write_batch(enriched, f"{self.owed}/sink={name}", run, batch_id)
         finally:
             enriched.unpersist()
         if self.metrics_root and written:
@@ -93,6 +97,33 @@ class EnrichBatch:
             raise SinkFailed(f"batch {batch_id}: sinks failed: {[n for n, _ in failures]}") from failures[0][1]
 
 
+    def deliver_owed(self, spark: SparkSession) -> dict[str, dict[str, int]]:
+        """Write every batch that a sink still lacks; the batches and rows delivered, and the batches still owed, per sink.
+
+        A batch goes out under its own run and number, so a file sink that already has it (an
+        earlier delivery stopped before noting it) replaces it. What a sink refuses again stays owed.
+        """
+        report = {}
+        for folder in storage.list_dirs(spark, self.owed, "sink="):
+            sink = folder.removeprefix("sink=")
+            done = {"batches": 0, "rows": 0, "still_owed": 0}
+            for path in storage.committed_batch_paths(spark, f"{self.owed}/{folder}"):
+                if storage.exists(spark, path + ".delivered"):
+                    continue
+                run, batch_id = path.split("/run=")[-1].split("/")[0], storage.batch_ids_of([path])[0]
+                enriched = spark.read.schema(store_sink.ENRICHED_SCHEMA).parquet(path)
+                try:
+                    dict(self.sinks(enriched, run, batch_id))[sink]()
+                except Exception:
+                    done["still_owed"] += 1
+                    continue
+                storage.remember(spark, path + ".delivered", "delivered")
+                done["batches"] += 1
+                done["rows"] += enriched.count()
+            report[sink] = done
+        return report
+
+
 def raw_event_stream(spark: SparkSession, topic_location: str, fmt: str = "parquet", starting_offsets: str = "latest",
                      max_per_trigger: int | None = None, options: dict | None = None,
                      keep: tuple[str, ...] = (), topic: str = "reviews_raw") -> DataFrame:
@@ -110,12 +141,16 @@ def start_enrichment(spark: SparkSession, topic_location: str, model: Scorer, ch
     """Consume the raw topic, enrich every micro-batch once and write it to the store and,
     if given, the enriched topic. Returns the running query.
 
+    With ``on_error="continue"`` a start first delivers what a sink still lacks from earlier runs.
+
     ``sink_options`` go to ``EnrichBatch``. Unless ``topic_fmt`` says otherwise, events read from
     Kafka are also republished there."""
     sink_options = {"topic_fmt": "kafka" if fmt == "kafka" else "parquet", **sink_options}
     starting_offsets = starting_offsets_for(spark, require_checkpoint(checkpoint), starting_offsets, fmt)
     stream = raw_event_stream(spark, topic_location, fmt, starting_offsets, max_per_trigger, source_options, topic=raw_topic)
     fn = EnrichBatch(model, checkpoint, store_root, enriched_topic, metrics_root, on_error, **sink_options)
+    if on_error == "continue":
+        fn.deliver_owed(spark)
     return start(stream, checkpoint, fn, "append", available_now, name=None)
 
 
