@@ -9,7 +9,7 @@ words then tells how much of the template is there and where.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from functools import lru_cache
 from importlib.resources import files
@@ -24,15 +24,21 @@ from moodwire.llm.common import per_text
 GRAM, WINDOW = 3, 3
 BAND = 12  # words that may be added or missing on the way
 LEAST_COVERAGE = 0.8
+SUPPORT = 0.2  # share of a template's triples that must agree on a place before it is aligned there
 
 _TOKEN = re.compile(r"[^\W_]+")
 _MATCH = pa.struct([("licence", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())])
 
 
-def read_templates() -> dict[str, str]:
-    """The bundled templates by name."""
-    parts = files("moodwire.llm").joinpath("license_templates.txt").read_text(encoding="utf-8").split("== ")
-    return {name: body.strip() for name, _, body in (p.partition("\n") for p in parts if p)}
+def read_templates() -> dict[str, tuple[str, ...]]:
+    """The bundled templates by name: the text, then the phrases that tell its licence and version from others."""
+    parts = files("moodwire.llm").joinpath("license_templates.txt").read_text(encoding="utf-8").split("== ")[1:]
+    found = {}
+    for part in parts:
+        head, _, body = part.partition("\n")
+        name, *phrases = head.split(" | ")
+        found[name] = (body.strip(), *phrases)
+    return found
 
 
 def winnow(tokens: list[str]) -> set[int]:
@@ -41,56 +47,56 @@ def winnow(tokens: list[str]) -> set[int]:
     return {min(range(at, min(at + WINDOW, len(hashes))), key=hashes.__getitem__) for at in range(max(1, len(hashes) - WINDOW + 1))}
 
 
-def telling_phrases(name: str, tokens: list[str]) -> list[str]:
-    """The first places in a template of its name's words, and of its version after the word before it."""
-    wanted = set(re.findall(r"[a-z]+|\d+(?=\.)|(?<=\.)\d+", name.lower())) & set(tokens)
-    out, at = [], 0
-    while wanted and at < len(tokens):
-        start = at
-        while at < len(tokens) and tokens[at] in wanted:
-            at += 1
-        if at > start:
-            out.append(" ".join(tokens[max(0, start - tokens[start].isdigit()):at]))
-            wanted -= set(tokens[start:at])
-        at += 1
-    return out
-
-
 class TemplateIndex:
     """Inverted index from winnowed word triples to templates and positions."""
 
-    def __init__(self, templates: dict[str, str]) -> None:
-        self.words = {name: _TOKEN.findall(body.lower()) for name, body in templates.items()}
-        self.telling = {name: telling_phrases(name, tokens) for name, tokens in self.words.items()}
-        self.index = defaultdict(list)
+    def __init__(self, templates: dict[str, tuple[str, ...]]) -> None:
+        self.words = {name: _TOKEN.findall(body.lower()) for name, (body, *_) in templates.items()}
+        self.telling = {name: [f" {p} " for p in phrases] for name, (_, *phrases) in templates.items()}
+        self.index, self.needed = defaultdict(list), {}
         for name, tokens in self.words.items():
-            for at in winnow(tokens):
+            chosen = winnow(tokens)
+            self.needed[name] = max(1, int(SUPPORT * len(chosen)))
+            for at in chosen:
                 self.index[tuple(tokens[at:at + GRAM])].append((name, at))
 
+    def band(self, name: str) -> int:
+        """Words that may be added or missing on the way; more in long texts."""
+        return BAND + len(self.words[name]) // 200
+
     def candidates(self, tokens: list[str]) -> dict[str, list[int]]:
-        """Per template, the places where it would start in the document, sorted."""
-        found = defaultdict(set)
+        """Per template, the places where it would start in the document: those that enough of its triples agree on, one within a band."""
+        found = defaultdict(list)
         known = self.index
         for at, gram in enumerate(zip(tokens, tokens[1:], tokens[2:])):
             if gram in known:
                 for name, inside in known[gram]:
-                    found[name].add(at - inside)
-        return {name: sorted(starts) for name, starts in found.items()}
-
-
-def align(template: list[str], tokens: list[str], start: int) -> tuple[int, int, int]:
-    """Longest common subsequence of template and document words within BAND of ``start``'s diagonal.
+                    found[name].append(at - inside)
+        whole, chosen = f" {' '.join(tokens)} " if found else "", {}
+        for name, starts in found.items():
+            if all(phrase in whole for phrase in self.telling[name]):
+                starts.sort()
+                chosen[name] = []
+                for i, start in enumerate(starts):
+                    apart = not chosen[name] or start > chosen[name][-1] + self.band(name)
+                    if apart and bisect_right(starts, start + self.band(name)) - i >= self.needed[name]:
+                        chosen[name].append(start)
+        return chosen
+
+
+def align(template: list[str], tokens: list[str], start: int, stop: int, band: int) -> tuple[int, int, int]:
+    """Longest common subsequence of template and document words before ``stop``, within ``band`` of ``start``'s diagonal.
 
     Returns the matched words and the first and last document word matched.
     """
     none = (0, -1, -1)
-    above = [none] * (2 * BAND + 2)
+    above = [none] * (2 * band + 2)
     for i, word in enumerate(template):
         row, left = [], none
-        for shift in range(2 * BAND + 1):
-            at = start + i + shift - BAND
+        for shift in range(2 * band + 1):
+            at = start + i + shift - band
             best = max(left, above[shift + 1], key=lambda m: (m[0], m[1]))
-            if 0 <= at < len(tokens) and tokens[at] == word:
+            if 0 <= at < stop and tokens[at] == word:
                 n, first, _ = above[shift]
                 best = max(best, (n + 1, first if n else at, at), key=lambda m: (m[0], m[1]))
             row.append(best)
@@ -102,25 +108,25 @@ def align(template: list[str], tokens: list[str], start: int) -> tuple[int, int,
 def find_licences(text: bytes, index: TemplateIndex, least: float = LEAST_COVERAGE) -> list[tuple[str, float, int, int]]:
     """(licence, coverage, start, end) of every occurrence; offsets count characters of the text.
 
-    Coverage is the matched share of the template's words; those that tell its name and version
-    must all be there. Each stretch of a document is reported
+    Coverage is the matched share of the template's words; its telling phrases must
+    all be there. Each stretch of a document is reported
     once, for the template that matches most words there.
     """
     written = text.decode("utf-8", "replace")
     tokens = _TOKEN.findall(written.lower())
     hits = []
     for name, starts in index.candidates(tokens).items():
-        template, last = index.words[name], None
+        template, band = index.words[name], index.band(name)
         for start in starts:
-            if last is None or start > last + BAND:
-                last = start
-                n, first, end = align(template, tokens, start)
-                while n >= least * len(template):
-                    stretch = f" {' '.join(tokens[first:end + 1])} "
-                    if all(f" {phrase} " in stretch for phrase in index.telling[name]):
-                        hits.append((n, name, n / len(template), first, end))
-                    # The last of several copies in reach is found first.
-                    n, first, end = align(template, tokens[:first], start)
+            n, first, end = align(template, tokens, start, len(tokens), band)
+            while n >= least * len(template):
+                stretch = f" {' '.join(tokens[first:end + 1])} "
+                if all(phrase in stretch for phrase in index.telling[name]):
+                    hits.append((n, name, n / len(template), first, end))
+                if first - (start - band) < least * len(template):
+                    break  # no room for an earlier copy
+                # The last of several copies in reach is found first.
+                n, first, end = align(template, tokens, start, first, band)
     if not hits:
         return []
     spans = [m.span() for m in _TOKEN.finditer(written)]
@@ -134,14 +140,15 @@ def find_licences(text: bytes, index: TemplateIndex, least: float = LEAST_COVERA
 
 
 @lru_cache(maxsize=2)
-def _index(templates: tuple[tuple[str, str], ...]) -> TemplateIndex:
+def _index(templates: tuple[tuple[str, tuple[str, ...]], ...]) -> TemplateIndex:
     return TemplateIndex(dict(templates))
 
 
-def scan_licences(docs: DataFrame, templates: dict[str, str] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:
+def scan_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:
     """(doc_id, licence, coverage, start, end) of every licence text found; documents without one give no row.
 
-    ``templates`` (name to text) must be few: their index is held by every worker.
+    Null and empty texts hold none; repeated rows each give theirs, and of equally good matches of one stretch the first by name counts.
+    ``templates`` (name to text and telling phrases) must be few: their index is held by every worker.
     """
     fixed = tuple(sorted((templates or read_templates()).items()))
     kind = "array<struct<licence: string, coverage: double, start: int, end: int>>"

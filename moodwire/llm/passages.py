@@ -1,7 +1,8 @@
 """Removing passages that repeat across or within documents.
 
-Two kinds of stretches are hashed. Whole lines, as they are written apart from outer white space,
-go wherever an earlier place has the same line, however short. Passages are stretches of about
+Two kinds of stretches are hashed. Whole lines of LINE_WORDS words or more, as they are written apart from outer
+white space, go wherever an earlier place has the same line. Shorter ones stay: in a large corpus nearly every
+list item or line of code occurs elsewhere. Passages are stretches of about
 PASSAGE_WORDS words or more, compared without regard to letter case and white space; they run
 between cuts, which lie at sentence ends and at words chosen by their content alone, so a passage
 is cut alike whatever surrounds it. A stretch is removed only if an earlier place, by doc_id and
@@ -23,6 +24,8 @@ from moodwire.llm.common import staged
 
 # Fewest words of a repeated passage within lines. Two characters of a script without spaces count as a word.
 PASSAGE_WORDS = 20
+# Fewest words of a repeated line, counted alike.
+LINE_WORDS = 20
 # At least one of so many consecutive word pairs begins with a cut.
 CUT_PAIRS = 14
 # Words remembered per Python worker, about 200 bytes each.
@@ -95,17 +98,25 @@ def _passages(written: str, least_words: int) -> np.ndarray:
     return np.stack([places[first], places[last], digests])
 
 
-def stretches(text: bytes, least_words: int = PASSAGE_WORDS) -> np.ndarray:
-    """Starts, ends and digests of each line that has a letter or digit, and of each passage; offsets count characters."""
+def _has_words(line: str, least: int) -> bool:
+    """Whether a line has a letter or digit, and ``least`` words."""
+    if not _SAYS_SOMETHING.search(line) or len(line) < 2 * least - 1 and least > 1:
+        return False
+    return least <= 1 or sum(2 - bool(_SINGLE.match(word)) for word in _WORD.findall(line.strip())) >= 2 * least
+
+
+def stretches(text: bytes, least_words: int = PASSAGE_WORDS, line_words: int = LINE_WORDS) -> np.ndarray:
+    """Starts, ends and digests of each line of ``line_words`` or more, and of each passage; offsets count characters."""
     written, lines, start = text.decode("utf-8", "replace"), [], 0
     for line in written.split("\n"):
         end = min(start + len(line) + 1, len(written))
-        if _SAYS_SOMETHING.search(line):
+        if _has_words(line, line_words):
             digest = xxhash.xxh3_64_intdigest(line.strip(), seed=1)
             lines.append((start, end, digest - (1 << 64) if digest >> 63 else digest))
         start = end
     return np.concatenate([np.array(lines, np.int64).reshape(-1, 3).T, _passages(written, least_words)], axis=1)
 
+
 def _merged(repeats: pa.ListArray) -> pa.ListArray:
     """Each row's (start, end) spans in order, with overlapping and adjoining ones joined."""
     spans, sizes = repeats.flatten(), np.diff(repeats.offsets.to_numpy())
@@ -131,7 +142,7 @@ def _without(text: str, spans: list[dict]) -> str:
     return "".join([*kept, text[at:]])
 
 
-def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
+def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS, line_words: int = LINE_WORDS) -> DataFrame:
     """(doc_id, text_hash, removed) for documents with passages to remove; removed lists (start, end) in characters.
 
     Repeated rows of one document (same doc_id and text) count as one document, so the earliest
@@ -140,7 +151,7 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
 
     @F.arrow_udf("array<struct<start: int, end: int, digest: bigint>>")
     def hashed(texts: pa.Array) -> pa.Array:
-        found = [np.empty((3, 0), np.int64), *(stretches(t.as_py(), least_words) for t in texts)]
+        found = [np.empty((3, 0), np.int64), *(stretches(t.as_py(), least_words, line_words) for t in texts)]
         start, end, digest = np.concatenate(found, axis=1)
         rows = pa.StructArray.from_arrays([start.astype(np.int32), end.astype(np.int32), digest], fields=list(_STRETCH))
         return pa.ListArray.from_arrays(np.cumsum([f.shape[1] for f in found], dtype=np.int32), rows)
@@ -164,7 +175,7 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     return each.select("doc_id", "text_hash", merged("repeats").alias("removed"))
 
 
-def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS, line_words: int = LINE_WORDS) -> DataFrame:
     """``docs`` with later copies of passages cut out of ``text``, plus ``removed``: their (start, end) in the original.
 
     Every row stays, with an empty ``removed`` where nothing was cut; null texts stay null.
@@ -175,7 +186,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS)
     def cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
         return pa.array([_without(t, r) if r else t for t, r in zip(texts.to_pylist(), removed.to_pylist())], type=pa.string())
 
-    spans = staged(repeated_passages(docs, least_words), "passages").select(
+    spans = staged(repeated_passages(docs, least_words, line_words), "passages").select(
         F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_removed"))
     docs = docs.drop("removed")
     same = docs["doc_id"].eqNullSafe(spans["_doc"]) & (F.xxhash64(docs["text"]) == spans["_hash"])

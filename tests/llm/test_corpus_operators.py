@@ -170,7 +170,9 @@ def test_unpunctuated_short_and_unspaced_repeats_are_removed(spark):
     chinese = "我们昨天在城外的小山上看见了三只白色的鸟它们一直飞到天黑以后才回到河边的树林里去休息"
     docs += [(100, "One.\nA short line\nTwo."), (101, "Three.\nA short line\nFour."),
              (102, f"他说。{chinese}。好"), (103, f"她又说。{chinese}。不好")]
-    rows = {r["doc_id"]: r for r in passages.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    assert passages.remove_repeated_passages(docs).where("doc_id = 101").first()["text"] == "Three.\nA short line\nFour."  # unless asked for
+    rows = {r["doc_id"]: r for r in passages.remove_repeated_passages(docs, line_words=1).collect()}
     assert not any(rows[i]["removed"] for i in [*range(40), 100, 102])
     left = [len(rows[40 + i]["text"].split()) for i in range(40)]
     assert max(left) < 55 + 30 and all(rows[40 + i]["removed"] for i in range(40))
@@ -222,7 +224,7 @@ def test_neighbours_find_nearly_all_of_the_exact_ones(spark):
 
 
 def test_licence_notices_are_found_where_they_are(spark, odd):
-    mit = licences.read_templates()["MIT"]
+    mit = licences.read_templates()["MIT"][0]
     text = "Some words first. " + mit.replace("sublicense", "sub license").replace("\n", "  ") + " Licensed under CC BY-NC 4.0. The end."
     docs = spark.createDataFrame([(1, text), (2, "The software is provided with the general public in mind."), (3, None)], "doc_id long, text string")
     found = licences.scan_licences(docs).orderBy("start").collect()
@@ -242,7 +244,21 @@ def test_licences_are_told_apart_and_every_copy_is_found():
     assert found("Licensed under the Apache License, Version 1.0.") == []
     assert found("This work is licensed under the GNU Lesser General Public License, version 3.") == ["LGPL-3.0 notice"]
     assert found("Released under the MIT License. " * 4) == ["MIT notice"] * 4
-    assert all(found(body) == [name] for name, body in templates.items())
+    for name, (body, *_) in templates.items():
+        assert found(body) == [name], name
+
+
+def test_licence_scan_stays_fast_on_long_repeats():
+    import time
+
+    index, start = licences.TemplateIndex(licences.read_templates()), time.perf_counter()
+    for phrase in ("under the terms of the ", "this work is licensed under the gnu general public license ", "the software is provided as is "):
+        assert licences.find_licences((phrase * (160_000 // len(phrase.split()))).encode(), index) == []
+    assert time.perf_counter() - start < 6
+
+
+def test_no_documents_hold_no_licences(spark):
+    assert licences.scan_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 @pytest.mark.parametrize(("module", "label", "folds", "threshold"), [(quality_model, "quality", 3, 0.5), (toxicity, "toxic", 4, 0.3)])
