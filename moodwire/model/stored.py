@@ -93,22 +93,45 @@ def load_from_tables(spark: SparkSession, folder: str, version: str = DEFAULT_VE
                              read_table(spark, folder, "hash_weights"), version)
 
 
+def save_stored_model(spark: SparkSession, model: StoredModel, folder: str) -> None:
+    """Add a model to the model tables of ``folder``; a version that is there already is an error.
+
+    The weights are written first, so a version that readers can see is whole. Weights left by a save
+    that stopped midway are copies of those written by the next one.
+    """
+    from moodwire import storage
+    from moodwire.tables import read_table, table_path
+
+    if storage.exists(spark, table_path(folder, "model_versions")) and \
+            not read_table(spark, folder, "model_versions").where(F.col("model_version") == model.version).isEmpty():
+        raise ValueError(f"model version {model.version!r} is stored already")
+    version = F.lit(model.version).alias("model_version")
+    (spark.range(1).select(version, F.posexplode(model.weights()).alias("bucket", "weight")).where(F.col("weight") != 0)
+     .write.mode("append").parquet(table_path(folder, "hash_weights")))
+    row = spark.createDataFrame([(model.num_buckets, model.intercept, model.weight_scale, model.pos_threshold, model.neg_threshold)],
+                                "num_buckets int, intercept double, weight_scale double, pos_threshold double, neg_threshold double")
+    row.select(version, "*", F.current_timestamp().alias("created_at")).coalesce(1).write.mode("append").parquet(table_path(folder, "model_versions"))
+
+
+def margin_of(toks: Column, model: StoredModel) -> Column:
+    """The model's margin for an array of tokens."""
+    w, b, n = model.weights(), F.lit(model.num_buckets), F.size(toks)
+    total = F.aggregate(toks, F.lit(0).cast("long"),
+                        lambda acc, t: acc + F.get(w, token_bucket(t, b)).cast("long"))
+    return F.when(n == 0, F.lit(model.intercept)).otherwise(
+        F.lit(model.intercept) + total.cast("double") / (F.lit(model.weight_scale) * F.sqrt(n.cast("double"))))
+
+
 def score(df: DataFrame, model: StoredModel, text_col: str = "text", keep_p_pos: bool = True,
           keep_n_tokens: bool = False, prefix: str = "") -> DataFrame:
     """Append p_pos (and optionally n_tokens) and the four prediction fields to ``df``.
 
     ``prefix`` names the new columns ``<prefix>p_pos`` etc., so two models can score one table.
     """
-    w = model.weights()
     tok = "__mw_tokens"
-    b = F.lit(model.num_buckets)
     scored = df.withColumn(tok, tokens(F.col(text_col)))
     n = F.size(F.col(tok))
-    total = F.aggregate(F.col(tok), F.lit(0).cast("long"),
-                        lambda acc, t: acc + F.get(w, token_bucket(t, b)).cast("long"))
-    margin = F.when(n == 0, F.lit(model.intercept)).otherwise(
-        F.lit(model.intercept) + total.cast("double") / (F.lit(model.weight_scale) * F.sqrt(n.cast("double"))))
-    p = S.logistic(margin)
+    p = S.logistic(margin_of(F.col(tok), model))
     preds = S.prediction_columns(F.col(prefix + "p_pos"), model.version, model.pos_threshold, model.neg_threshold)
     scored = scored.withColumns({prefix + "n_tokens": n.cast("int"), prefix + "p_pos": p}).drop(tok)
     scored = scored.withColumns({prefix + k: v for k, v in preds.items()})

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from moodwire.functions import scoring as S
 from moodwire.functions.hashing import draw
 from moodwire.model import train as T
-from moodwire.model.stored import DEFAULT_VERSION
-from moodwire.plans.common import decoded_messages, parsed_corpus
+from moodwire.model.calibrate import recalibrate
+from moodwire.model.stored import DEFAULT_VERSION, save_stored_model
+from moodwire.plans.common import decoded_messages, parsed_corpus, stored_model
 from moodwire.session import new_run_dir
 from moodwire.tables import read_spread, read_table
 
@@ -129,3 +130,11 @@ def train_on_labelled_documents(spark: SparkSession, corpus: DataFrame, key: str
     _, m = T.train_sentiment_model(corpus, key=key, seed=seed)
     return spark.createDataFrame([(m["train_rows"], m["holdout_rows"], m["holdout_auc"])],
                                  "train_rows bigint, holdout_rows bigint, holdout_auc double")
+
+
+def recalibrate_stored_model_job(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """Correct a stored model's probabilities against the labelled corpus and save it as a new version in model tables of its own."""
+    done = recalibrate(stored_model(spark, folder, version), parsed_corpus(spark, folder))
+    save_stored_model(spark, done.model, new_run_dir(spark, "calibrated_model"))
+    return spark.createDataFrame([(done.model.version, done.lines, done.slope, done.shift, done.loss_before, done.loss_after)],
+                                 "model_version string, lines bigint, slope double, shift double, loss_before double, loss_after double")
