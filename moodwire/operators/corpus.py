@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,37 +71,44 @@ def sample_fixed_size(rows: DataFrame, n: int, seed: int = 0, key: str = "line_i
     Every row gets a seeded 64-bit hash of its key; the sample is the n rows with the smallest
     (hash, key). The boundary is found by histograms over the hash's high bits (each at most
     65,536 groups, pre-aggregated map-side), narrowing to one bucket until it is small; only
-    that bucket is ordered. The sample itself is a filter, so it stays spread over the cluster
-    and no task ever holds more than the final bucket. ``key`` must be unique and non-null.
+    that bucket is ordered. Nothing is kept between these passes, each of which reads the keys
+    alone: two up to about ten billion rows, three beyond. The sample itself is a filter, so it
+    stays spread over the cluster. ``key`` must be unique and non-null.
     """
     if n <= 0:
         return rows.limit(0)
     h = "__mw_h"
-    keyed = rows.select(F.col(key), draw64("sample", seed, F.col(key)).alias(h))
-    keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = keyed.count()
-        if n >= total:
+    bucket_rows = rows.select(F.col(key), draw64("sample", seed, F.col(key)).alias(h))
+    need, shift, size = n, 64, None  # need: rows still to take from the current bucket
+    while shift and (size is None or size > _FINAL_PICK_ROWS):
+        shift -= 16
+        bucket = F.shiftright(F.col(h), shift) if shift else F.col(h)
+        w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cut = (bucket_rows.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).withColumn("upto", F.sum("c").over(w))
+               .where(F.col("upto") >= need).orderBy("b").limit(1).first())
+        if cut is None:  # fewer than n rows in all
             return rows
-        need = n  # rows still to take from the current bucket
-        shift = 64
-        cand = keyed
-        cand_rows = total
-        while cand_rows > _FINAL_PICK_ROWS and shift > 0:
-            shift -= 16
-            bucket = F.shiftright(F.col(h), shift) if shift else F.col(h)
-            hist = cand.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"))
-            w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            cut = (hist.withColumn("upto", F.sum("c").over(w))
-                   .where(F.col("upto") >= need).orderBy("b").limit(1).first())
-            need -= cut["upto"] - cut["c"]
-            cand_rows = cut["c"]
-            cand = cand.where(bucket == cut["b"])
-        # The need-th smallest (hash, key) of the final bucket is the boundary.
-        last = (cand.orderBy(h, key).limit(need)
-                .agg(F.max(F.struct(F.col(h), F.col(key))).alias("m")).first()["m"])
-        bh, bk = last[0], last[1]
-    finally:
-        keyed.unpersist()
+        need, size = need - (cut["upto"] - cut["c"]), cut["c"]
+        bucket_rows = bucket_rows.where(bucket == cut["b"])
+    # The need-th smallest (hash, key) of the final bucket is the boundary.
+    bh, bk = (bucket_rows.orderBy(h, key).limit(need)
+              .agg(F.max(F.struct(F.col(h), F.col(key))).alias("m")).first()["m"])
     hv = draw64("sample", seed, F.col(key))
     return rows.where((hv < F.lit(bh)) | ((hv == F.lit(bh)) & (F.col(key) <= F.lit(bk))))
+
+
+# More copies of one row than this are numbered by several tasks.
+_COPIES_PER_TASK = 100_000
+
+
+def number_copies(rows: DataFrame, name: str = "occurrence") -> DataFrame:
+    """``rows`` with 1, 2, 3 and so on in the column ``name`` among rows that are equal in all columns.
+
+    Equal rows are counted, map-side first, and written out again from their count, so copies are
+    never gathered; a row with very many copies is written out by several tasks.
+    """
+    first, size = F.col("__first"), F.lit(_COPIES_PER_TASK).cast("long")
+    pieces = (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__copies"))
+              .select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"), size)).alias("__first"))
+              .repartition(F.xxhash64(*rows.columns), first))
+    return pieces.select(*rows.columns, F.explode(F.sequence(first, F.least(F.col("__copies"), first + size - 1))).alias(name))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.operators.corpus import corpus_label_balance, parse_labeled_lines, sample_fixed_size
+from moodwire.functions.text import strip_ws
+from moodwire.operators.corpus import corpus_label_balance, number_copies, parse_labeled_lines, sample_fixed_size
 from moodwire.operators.events import (RAW_EVENT_FIELDS, build_events, clean_review_text, decode_events,
                                        encode_json, fill_channel, fill_customer_id, DEFAULT_SOURCE)
 from moodwire.plans.common import parsed_corpus
@@ -153,8 +154,7 @@ def corpus_to_raw_topic(spark: SparkSession, corpus_path: str, topic_location: s
         csv_sink.write_labeled_csv(sample.select("text", "label"), csv_root)
         sample = csv_sink.read_labeled_csv(spark, csv_root)
     sample = sample.select(F.coalesce("text", F.lit("")).alias("text"), "label")  # CSV reads empty text as null
-    occurrence = F.row_number().over(Window.partitionBy("text", "label").orderBy(F.lit(0)))
-    keyed = sample.withColumn("occurrence", occurrence)
+    keyed = number_copies(sample.where(strip_ws(F.col("text")) != ""))  # blank reviews make no event
     reviews = keyed.select(F.md5(F.to_json(F.struct("text", "label", "occurrence"))).alias("key"), "text", F.lit(None).cast("string").alias("customer_id"),
                            F.lit(None).cast("string").alias("channel"))
     events = review_events(reviews, "key", seed).persist()

@@ -80,6 +80,15 @@ def test_sample_is_roughly_uniform(spark):
     assert all(230 < c < 370 for c in counts), counts
 
 
+def test_copies_are_numbered_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(C, "_COPIES_PER_TASK", 10)
+    counts = {("a", "x"): 47, ("a", None): 10, (None, None): 11, ("b", "x"): 1, ("c", "x"): 20}
+    rows = spark.createDataFrame([k for k, c in counts.items() for _ in range(c)], "text string, label string").repartition(5)
+    got = sorted(map(tuple, C.number_copies(rows).collect()), key=repr)
+    assert got == sorted(((*k, i) for k, c in counts.items() for i in range(1, c + 1)), key=repr)
+    assert C.number_copies(rows.limit(0)).count() == 0
+
+
 REVIEWS = [  # made-up review rows
     (1, "  fine  ", "C042", "web"),
     (2, "ok", None, None),
