@@ -3,12 +3,12 @@
 Texts are cut into overlapping pieces by content: all strings whose smallest-hashed part is the
 same lie in pieces with the same anchor, in whatever text they occur. Equal strings therefore
 meet in one group, and a suffix array of each group finds them. Pieces that occur several times
-are sorted once, and anchors that occur once are left out.
+are sorted once, and anchors that occur once are left out, unless their piece could repeat itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -24,8 +24,9 @@ from moodwire.llm.suffixes import common_prefixes, sort_suffixes
 
 LENGTH = 100
 PART = 24  # bytes that an anchor is hashed from
+SIDE = (LENGTH - PART) // 2  # a string reaches at least so far beyond its anchor's part, on one side
 PIECE = 4_096  # strings in a piece, at most
-SHARD_BYTES = 5_000_000  # sorted at once in a task
+SHARD_BYTES = 2_500_000  # sorted at once in a task, which takes about 100 times as much memory
 MOST_PIECES = 20_000  # different pieces of one anchor that are sorted together
 TASK_PIECES = 60_000  # different pieces that a task sorts, about
 MOST_TASKS = 20_000
@@ -42,16 +43,26 @@ def _bytes(text: Column | str) -> Column:
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit("")).cast("binary")
 
 
+def _words(text: bytes) -> np.ndarray:
+    """The 8 bytes from each place on, as a number."""
+    return np.ndarray(len(text) - 7, np.uint64, text, strides=(1,))
+
+
+def _parts(words: np.ndarray) -> np.ndarray:
+    """A hash of the PART bytes from each place on."""
+    parts = words[:-16] * _MIX[0] ^ words[8:-8] * _MIX[1] ^ words[16:] * _MIX[2]
+    parts ^= parts >> _HALF
+    parts *= _MIX[3]
+    parts ^= parts >> _HALF
+    return parts
+
+
 def _cut(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors, starts and lengths of the pieces of a text; each string of LENGTH bytes lies in one."""
     count = len(text) - LENGTH + 1
     if count < 1:
         return (np.empty(0, np.int64),) * 3
-    words = np.ndarray(len(text) - 7, np.uint64, text, strides=(1,))
-    parts = words[:-16] * _MIX[0] ^ words[8:-8] * _MIX[1] ^ words[16:] * _MIX[2]
-    parts ^= parts >> _HALF
-    parts *= _MIX[3]
-    parts ^= parts >> _HALF
+    parts = _parts(_words(text))
     span, window = 1, LENGTH - PART + 1
     while span * 2 <= window:
         parts = np.minimum(parts[:-span], parts[span:])
@@ -64,8 +75,17 @@ def _cut(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return least[starts].view(np.int64), starts, np.append(starts[1:], count) - starts + LENGTH - 1
 
 
+def _may_repeat(piece: bytes) -> bool:
+    """Whether a piece could hold a string of LENGTH bytes twice: then the part that all its strings share occurs again later."""
+    last = len(piece) - LENGTH
+    return last > LENGTH - PART or piece.find(piece[last:LENGTH], last + 1) >= 0
+
+
 def _anchors(text: bytes) -> np.ndarray:
-    return _cut(text)[0]
+    """The anchor of each piece, and once more if the piece could repeat itself."""
+    anchors, starts, lengths = _cut(text)
+    again = [_may_repeat(text[a:a + n]) for a, n in zip(starts.tolist(), lengths.tolist())]
+    return np.append(anchors, anchors[np.array(again, bool)])
 
 
 def _pieces(texts: pa.Array) -> pa.Array:
@@ -114,27 +134,52 @@ def _repeats(groups: list[list[tuple]], length: int) -> Iterator[tuple]:
         yield doc_id, version, start + a - int(firsts[i]), start + b - int(firsts[i]) + length - 1
 
 
-def _may_repeat(piece: bytes) -> bool:
-    """Whether a piece could hold a string of LENGTH bytes twice: then the part that all its strings share occurs again later."""
-    last = len(piece) - LENGTH
-    return last >= LENGTH - PART or piece.find(piece[last:LENGTH], last + 1) >= 0
+def _sharing(groups: list[list[tuple]]) -> list[list[tuple]]:
+    """The groups without pieces that share no string with any piece, themselves included.
+
+    Equal strings hold the anchor's part at the same place, and with it at least SIDE more equal bytes
+    before or after. So a piece matters only if such a surrounding of the part occurs twice.
+    """
+    pieces = [p for g in groups for p in g]
+    words = _words(b"".join(p[5] for p in pieces))
+    sizes = np.array([len(p[5]) for p in pieces])
+    ends = np.cumsum(sizes)
+    parts = _parts(words)
+    at = np.flatnonzero(parts.view(np.int64) == np.repeat(np.array([p[1] for p in pieces]), sizes)[:len(parts)])
+    owner = np.searchsorted(ends, at, "right")
+    before, after = at - SIDE >= (ends - sizes)[owner], at + PART + SIDE <= ends[owner]
+    starts, owner = np.append(at[before] - SIDE, at[after]), np.append(owner[before], owner[after])
+    keys = np.zeros(len(starts), np.uint64)
+    for offset in (*range(0, PART + SIDE - 8, 8), PART + SIDE - 8):
+        keys = (keys ^ words[starts + offset]) * _MIX[0]
+        keys ^= keys >> _HALF
+    _, key, count = np.unique(keys, return_inverse=True, return_counts=True)
+    shares = np.zeros(len(pieces), bool)
+    shares[owner[count[key] > 1]] = True
+    left = iter(shares.tolist())
+    return [own for g in groups if (own := [p for p in g if next(left)])]
+
+
+def _batches(groups: Iterable[list[tuple]]) -> Iterator[list[list[tuple]]]:
+    """Whole groups, as many at once as SHARD_BYTES holds."""
+    batch, held = [], 0
+    for own in groups:
+        size = sum(len(p[5]) for p in own)
+        if batch and (held + size > SHARD_BYTES or len(batch) == 1 << 16):
+            yield batch
+            batch, held = [], 0
+        batch.append(own)
+        held += size
+    if batch:
+        yield batch
 
 
 def _sort_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """``_repeats`` of whole groups, as many at once as SHARD_BYTES holds. A piece that is alone in its group
-    and cannot repeat itself needs no sorting."""
-    groups, held = [], 0
-    for _, own in groupby(rows, itemgetter(1)):
-        own = list({p[2:5]: p for p in own}.values())  # repeated rows of a document bring the same pieces
-        if len(own) == 1 and not _may_repeat(own[0][5]):
-            continue
-        groups.append(own)
-        held += sum(len(p[5]) for p in groups[-1])
-        if held > SHARD_BYTES or len(groups) == 1 << 16:
-            yield from _repeats(groups, LENGTH)
-            groups, held = [], 0
-    if groups:
-        yield from _repeats(groups, LENGTH)
+    """``_repeats`` of whole groups, less the pieces that share nothing."""
+    # Repeated rows of a document bring the same pieces.
+    groups = (list({p[2:5]: p for p in own}.values()) for _, own in groupby(rows, itemgetter(1)))
+    for batch in _batches(own for some in _batches(groups) for own in _sharing(some)):
+        yield from _repeats(batch, LENGTH)
 
 
 def _alone(pieces: DataFrame) -> DataFrame:
@@ -142,7 +187,7 @@ def _alone(pieces: DataFrame) -> DataFrame:
     string = F.substring("piece", F.col("at") + 1, F.lit(LENGTH))
     place = F.struct("doc_id", VERSION, (F.col("start") + F.col("at")).alias("start"))
     strings = pieces.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("piece") - LENGTH))) \
-        .select(place.alias("place"), F.xxhash64(string).alias("a"), F.xxhash64(string, F.lit(1)).alias("b"))
+        .select(place.alias("place"), F.xxhash64(string).alias("a"), F.xxhash64(F.lit(1), string).alias("b"))
     first = strings.groupBy("a", "b").agg(F.min("place").alias("first"))
     return strings.join(first, ["a", "b"]).where("place > first").select("place.*").withColumn("end", F.col("start") + LENGTH)
 
@@ -151,7 +196,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     """(doc_id, _version, start, end) of bytes covered by strings of LENGTH bytes that also start earlier; may overlap.
 
     ``docs`` has doc_id, text and ``_version``, a hash of the text. Anchors that occur once are left out
-    first, then copies of a piece are told from its first place by their hashes. Only texts of
+    first, unless their piece could repeat itself, then copies of a piece are told from its first place by their hashes. Only texts of
     first places are shuffled, with the shards that are sorted.
     """
     anchors = docs.select(F.explode(per_text(_anchors, "array<long>", pa.list_(pa.int64()))).alias("anchor"))
@@ -161,22 +206,25 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
 
     place = F.struct("doc_id", VERSION, "start")
     first = pieces.groupBy("anchor", "digest").agg(F.min(F.struct(place.alias("place"), "length")).alias("first"))
-    first = staged(first.select("anchor", "digest", "first.*", F.count("*").over(W.partitionBy("anchor")).alias("group")), "substrings")
+    anchor = W.partitionBy("anchor")
+    first = staged(first.select("anchor", "digest", "first.*", F.count("*").over(anchor).alias("group"),
+                                (F.sum("first.length").over(anchor) > SHARD_BYTES).alias("large")), "substrings")
     copies = pieces.join(first.select("anchor", "digest", "place"), ["anchor", "digest"]).where(place > F.col("place"))
     copies = copies.select("doc_id", VERSION, "start", (F.col("start") + F.col("length")).alias("end"))
 
-    wanted = first.select("anchor", "group", "place.*", "length")
+    wanted = first.select("anchor", "group", "large", "place.*", "length")
     same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (docs[VERSION] == wanted[VERSION])
     texts = docs.join(wanted, same).select("group", "anchor", docs["doc_id"], docs[VERSION], "start",
-                                           F.substring(_bytes("text"), F.col("start") + 1, F.col("length")).alias("piece"))
+                                           F.substring(_bytes("text"), F.col("start") + 1, F.col("length")).alias("piece"), "large")
+    large = F.col("large") | (F.col("group") > MOST_PIECES)
     # Groups of similar size are sorted together: a shard takes as many steps as its largest group.
     size = F.floor(F.log2("group")).cast("int")
     totals = {r["size"]: r["count"] for r in first.groupBy(size.alias("size")).count().collect()}
     tasks = F.create_map(*(F.lit(x) for k, n in totals.items() for x in (k, n // TASK_PIECES + 1))) if totals else F.create_map(F.lit(0), F.lit(1))
     slot = F.pmod(F.xxhash64("anchor"), F.element_at(tasks, size)).cast("int")
-    shards = texts.where(F.col("group") <= MOST_PIECES).repartition(min(MOST_TASKS, sum(n // TASK_PIECES + 1 for n in totals.values()) or 1), size, slot)
+    shards = texts.where(~large).drop("large").repartition(min(MOST_TASKS, sum(n // TASK_PIECES + 1 for n in totals.values()) or 1), size, slot)
     found = map_rows(shards.sortWithinPartitions("group", "anchor"), _sort_shards, copies.schema)
-    return copies.union(found).union(_alone(texts.where(F.col("group") > MOST_PIECES)))
+    return copies.union(found).union(_alone(texts.where(large)))
 
 
 def _without(texts: pa.Array, stretches: pa.Array) -> pa.Array:

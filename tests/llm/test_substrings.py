@@ -62,6 +62,14 @@ def test_removal_equals_a_plain_search(spark, monkeypatch, most):
         assert all(a["end"] < b["start"] for a, b in zip(r["removed"], r["removed"][1:]))
 
 
+def test_a_text_that_repeats_only_itself_is_cut(spark):
+    docs = [(1, "-" * 300), (2, "so it goes, " * 40), (3, "".join(map(chr, range(200, 330)))), (4, "ab" * 55)]
+    found = substrings.remove_repeated_strings(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    expected = plain_removal(docs)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in found} == {doc_id: kept for doc_id, (kept, _) in expected.items()}
+    assert [expected[d][1] for d in (1, 2, 3, 4)] == [299, 468, 0, 108]
+
+
 def test_pieces_left_unsorted_never_repeat_a_string():
     rng = random.Random(3)
     for _ in range(2_000):
