@@ -70,6 +70,12 @@ def test_a_text_that_repeats_only_itself_is_cut(spark):
     assert [expected[d][1] for d in (1, 2, 3, 4)] == [299, 468, 0, 108]
 
 
+def test_stretches_repeated_within_one_text_are_found(spark):
+    docs = spark.createDataFrame([(1, "abc" * 50, 7)], "doc_id long, text string, _version long")
+    covered = {i for r in substrings.repeated_stretches(docs).collect() for i in range(r["start"], r["end"])}
+    assert covered == set(range(3, 150))
+
+
 def test_pieces_left_unsorted_never_repeat_a_string():
     rng = random.Random(3)
     for _ in range(2_000):
