@@ -38,13 +38,16 @@ class WriteBatches:
 
 class ReplaceResult:
     """foreachBatch for complete-mode aggregates: each batch's full result becomes the new
-    version of the result table."""
+    version of the result table.
+
+    The result is one file, gathered by a shuffle: ``coalesce`` would run every partition of the aggregate in one task.
+    """
 
     def __init__(self, root: str):
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        storage.write_version(batch.coalesce(1), self.root)
+        storage.write_version(batch.repartition(1), self.root)
 
 
 def _resume(spark: SparkSession, checkpoint: str, source: dict) -> dict:
