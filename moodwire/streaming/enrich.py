@@ -130,6 +130,8 @@ def raw_event_stream(spark: SparkSession, topic_location: str, fmt: str = "parqu
     """The raw topic as a stream of decoded events (the fixed event schema)."""
     msgs = read_topic_stream(spark, topic_location, fmt, topic, starting_offsets=starting_offsets,
                              max_per_trigger=max_per_trigger, options=options, keep=keep)
+    if fmt != "kafka":  # a micro-batch of few files would keep only as many cores busy with scoring
+        msgs = msgs.repartition(spark.sparkContext.defaultParallelism)
     return decode_events(msgs, keep=list(dict.fromkeys(keep)), value_col="value")
 
 

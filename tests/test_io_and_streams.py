@@ -534,3 +534,30 @@ def test_windowed_counts_drop_an_event_that_comes_too_late(spark, sf0001, scratc
     run()
     rows = storage.read_batches(spark, scratch + "/out", "window_start timestamp, events bigint").collect()
     assert {r.window_start.hour: r.events for r in rows} == {10: 1, 19: 1, 20: 1}
+
+
+def test_a_complete_result_is_computed_in_parallel(spark, scratch):
+    from pyspark import TaskContext
+
+    from moodwire.streaming.stateful import ReplaceResult
+
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    ReplaceResult(scratch)(spark.range(0, 8, 1, 4).select(task("id").alias("task")), 0)
+    result = storage.read_current(spark, scratch)
+    assert {r["task"] for r in result.collect()} == {0, 1, 2, 3}
+    assert len(result.inputFiles()) == 1
+
+
+def test_a_micro_batch_of_one_file_is_dealt_over_the_cores(spark, scratch):
+    from moodwire.plans.streams import run_to_end
+    from moodwire.streaming.common import start
+    from moodwire.streaming.enrich import raw_event_stream
+    from moodwire.streaming.stateful import WriteBatches
+
+    messages = spark.range(400).selectExpr("encode(concat('{\"event_id\": \"', id, '\"}'), 'utf-8') as value")
+    messages.coalesce(1).write.parquet(scratch + "/topic")
+    events = raw_event_stream(spark, scratch + "/topic", starting_offsets="earliest", max_per_trigger=1).select("event_id")
+    run_to_end(start(events, scratch + "/checkpoint", WriteBatches(scratch + "/out", scratch + "/checkpoint"), available_now=True))
+    found = storage.read_batches(spark, scratch + "/out", "event_id string, batch_id bigint")
+    assert sorted(int(r["event_id"]) for r in found.collect()) == list(range(400))
+    assert len(found.inputFiles()) > 1
