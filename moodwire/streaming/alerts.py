@@ -94,7 +94,16 @@ def start_unhappy_customer_alerts(spark: SparkSession, topic_location: str, mode
               .groupBy("customer_id")
               .applyInPandasWithState(_alert_once(reviews, span), ALERT_SCHEMA, "alerted boolean, events array<string>, times array<long>",
                                       "append", GroupStateTimeout.NoTimeout))
-    return start(alerts, checkpoint, WriteBatches(alerts_root, checkpoint), "append", available_now)
+    write = WriteBatches(alerts_root, checkpoint)
+
+    def write_once_worked_out(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # alerts are few, and every look at them would go through the state again
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return start(alerts, checkpoint, write_once_worked_out, "append", available_now)
 
 
 def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
