@@ -140,6 +140,8 @@ def fit_hash_weights(rows: DataFrame, num_buckets: int, reg_param: float = 0.001
     token (bucket, weight) plus a null-bucket row with the intercept.
     """
     spark = rows.sparkSession
+    # Every step of the fit passes over all rows, so they are dealt over all cores once.
+    rows = rows.repartition(max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism))
     b = F.lit(int(num_buckets))
     toks = tokens(F.col("text"))
     prepared = with_label(rows).select(
