@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,11 +98,19 @@ REG_GRID = [0.0001, 0.001, 0.01, 0.1]
 def cross_validate_regularization(rows: DataFrame, key: str = "line_id", seed: int = 0, folds: int = 5,
                                   grid: list[float] = REG_GRID, parallelism: int = 3) -> list[tuple[float, int, float, bool]]:
     """k seeded folds by row; for each strength, fit on k-1 folds and measure accuracy
-    (p_pos >= 0.5) on the held-out fold. Features are computed once and reused."""
+    (p_pos >= 0.5) on the held-out fold. Features are computed once and reused.
+
+    Every step of a fit sends the driver a number per feature. So features that are the same in all rows,
+    mostly buckets without a token, are left out first: their weights would be 0 in every fit."""
     featurizer = T.Pipeline(stages=T.featurizer_stages()).fit(rows)
-    feats = (featurizer.transform(T.with_label(rows))
-             .withColumn("__fold", F.pmod(draw("fold", seed, F.col(key)), F.lit(folds)).cast("int"))
-             .select(T.LABEL, "features", "__fold").persist())
+    hashed = (featurizer.transform(T.with_label(rows))
+              .withColumn("__fold", F.pmod(draw("fold", seed, F.col(key)), F.lit(folds)).cast("int"))
+              .select(T.LABEL, "features", "__fold"))
+    varying = VarianceThresholdSelector(featuresCol="features", outputCol="__varying").fit(hashed)
+    if varying.selectedFeatures:
+        hashed = varying.transform(hashed).select(T.LABEL, F.col("__varying").alias("features"), "__fold")
+    feats = hashed.persist()
+
     def fold_accuracy(reg: float, k: int) -> float:
         lr = T.LogisticRegression(featuresCol="features", labelCol=T.LABEL, regParam=reg, maxIter=100)
         m = lr.fit(feats.where(F.col("__fold") != k))

@@ -56,3 +56,19 @@ def test_fit_hash_weights_separates(spark):
 def test_cross_validation_picks_one(spark):
     rows = cross_validate_regularization(corpus(spark, 400), grid=[0.01, 0.1], folds=3)
     assert [r[3] for r in rows].count(True) == 1 and all(r[1] == 3 for r in rows)
+
+
+def test_cross_validation_fits_only_features_that_vary(spark, monkeypatch):
+    sizes, make = set(), T.LogisticRegression
+
+    def watched(**settings):
+        lr = make(**settings)
+        fit = lr.fit
+        lr.fit = lambda rows: sizes.add(rows.first()["features"].size) or fit(rows)
+        return lr
+
+    monkeypatch.setattr(T, "LogisticRegression", watched)
+    rows = corpus(spark, 400).withColumn("text", F.concat(F.lit("always "), "text"))
+    assert cross_validate_regularization(rows, grid=[0.01], folds=2)[0][2] > 0.97
+    assert sizes == {len(GOOD + BAD + FILLER)}
+    assert cross_validate_regularization(rows.withColumn("text", F.lit("always")), grid=[0.01], folds=2)[0][2] < 0.6
