@@ -73,14 +73,14 @@ class EnrichBatch:
                                                       self.topic_fmt, self.topic, self.topic_options, run, batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
-        run = self.key.get(spark)
         enriched = scored_by(self.model, spread(batch)).persist()
         failures, written = [], []
         try:
-            rows = enriched.count()
+            rows = enriched.count()  # also tells an empty batch, without dealing the messages out twice
+            if not rows:
+                return
+            run = self.key.get(spark)
             for name, write in self.sinks(enriched, run, batch_id):
                 try:
                     write()

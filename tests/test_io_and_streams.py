@@ -561,3 +561,21 @@ def test_a_micro_batch_of_one_file_is_dealt_over_the_cores(spark, scratch):
     found = storage.read_batches(spark, scratch + "/out", "event_id string, batch_id bigint")
     assert sorted(int(r["event_id"]) for r in found.collect()) == list(range(400))
     assert len(found.inputFiles()) > 1
+
+
+def test_a_micro_batch_reads_its_messages_once(spark, sf001, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    events = spark.range(1_000).selectExpr("string(id) AS event_id", "'c' AS customer_id", "'good' AS text", "'web' AS channel",
+                                           "'' AS timestamp_utc", "map('source', 'test') AS metadata")  # made up
+    batch = events.mapInArrow(counted, events.schema).repartition(4)
+    enrich = E.EnrichBatch(load_from_tables(spark, sf001), scratch + "/checkpoint", scratch + "/store", scratch + "/topic")
+    enrich(batch, 0)
+    assert read.value == 1_000 and store_sink.read_store(spark, scratch + "/store").count() == 1_000
+    enrich(batch.limit(0), 1)
+    assert len(storage.committed_batch_paths(spark, scratch + "/store")) == 1
