@@ -19,6 +19,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,9 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 100_000
 # Words remembered per Python worker, about 200 bytes each.
 MEMO_WORDS = 800_000
-_BATCH_TEXTS = 256
+_BATCH_PARTS = 256
+# Texts tokenised together: the more, the fewer of their words are new or looked up again.
+_BATCH_BYTES = 12_000_000
 
 # Python counts these four control characters as white space, tokenizers do not.
 _SEPARATORS, _SPACE = regex.compile("[\x1c-\x1f]"), regex.compile(r"[^\S\x1c-\x1f]+")
@@ -49,9 +52,10 @@ def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -
 class WordTokenizer:
     """A tokenizer that drops white space, so that a text's ids are its words' ids in a row.
 
-    Ids of a word are remembered as packed unsigned 32-bit integers. A new word is cut where the
-    tokenizer's own pattern cuts it, and only parts not seen before are tokenised, many at once;
-    a part's ids end with the one token that marks a word end.
+    Many texts are split at once and only their different words looked at. Ids of a word are
+    remembered as packed unsigned 32-bit integers. A new word is cut where the tokenizer's own
+    pattern cuts it, and only parts not seen before are tokenised, many at once; a part's ids end
+    with the one token that marks a word end.
     """
 
     def __init__(self, definition: str) -> None:
@@ -59,12 +63,15 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        parts = json.loads(definition)
-        self.parts = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in parts["added_tokens"]) or "(?!)")
-        vocabulary, suffix = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
+        rules = json.loads(definition)
+        cuts = rules["pre_tokenizer"]["pretokenizers"]
+        self.parts = regex.compile(cuts[0]["pattern"]["Regex"])
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in rules["added_tokens"]) or "(?!)")
+        vocabulary, suffix = rules["model"]["vocab"], rules["model"]["end_of_word_suffix"]
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        cuts[0] = {"type": "WhitespaceSplit"}
+        self.of_parts = Tokenizer.from_str(json.dumps(rules))  # for parts that are cut already
         self.known: dict[str, bytes] = {}
         gc.set_threshold(200_000)  # the memo's many small objects form no cycles
 
@@ -73,28 +80,36 @@ class WordTokenizer:
             self.known[word] = np.array(e.ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        plain = {w: self.parts.findall(w) for w in filter(_PLAIN.fullmatch, words) if not self.special.search(w)}
-        new = list(set(chain.from_iterable(plain.values())).difference(self.known))
-        for at in range(0, len(new), _BATCH_TEXTS):
-            some = new[at:at + _BATCH_TEXTS]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+        special = self.special.search if self.special.search(" ".join(words)) else lambda word: None
+        plain = [w for w in words if _PLAIN.fullmatch(w) and not special(w)]
+        cuts = list(map(self.parts.findall, plain))
+        new = list(set(chain.from_iterable(cuts)).difference(self.known))
+        for at in range(0, len(new), _BATCH_PARTS):
+            some = new[at:at + _BATCH_PARTS]
+            ids = np.array(self.of_parts.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             ends = 4 * (np.flatnonzero(self.ends[ids]) + 1)
             if len(ends) == len(some):
-                packed = ids.tobytes()
-                self.known.update(zip(some, (packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+                packed, ends = ids.tobytes(), ends.tolist()
+                self.known.update(zip(some, (packed[a:b] for a, b in zip([0, *ends], ends))))
             else:
                 self._one_by_one(some)
-        self.known.update((w, b"".join(map(self.known.__getitem__, cut))) for w, cut in plain.items())
-        self._one_by_one([w for w in words if w not in plain])
+        self.known.update((w, b"".join([self.known[c] for c in cut])) for w, cut in zip(plain, cuts) if len(cut) != 1 or cut[0] != w)
+        if len(plain) < len(words):
+            self._one_by_one(list(set(words).difference(plain)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.split() if not _SEPARATORS.search(t) else _SPACE.split(t) for t in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.known))
+        if any(map(_SEPARATORS.search, texts)):
+            split = pa.array([_SPACE.split(t) for t in texts], pa.list_(pa.string()))
+        else:
+            split = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > MEMO_WORDS:
-            self.known.clear()
-            new = list(set(chain.from_iterable(split)))
+            self.known = {w: self.known[w] for w in words if w in self.known}  # words met again are the frequent ones
         self._learn(new)
-        return [b"".join(map(self.known.__getitem__, w)) for w in split]
+        ids = pa.array([self.known[w] for w in words], pa.large_binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 @lru_cache(maxsize=2)
@@ -115,8 +130,10 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int = 0, capacity: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = word_tokenizer(shared.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, _BATCH_TEXTS):
-                part = batch.slice(at, _BATCH_TEXTS)
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            starts = np.flatnonzero(np.diff(size // _BATCH_BYTES, prepend=-1)).tolist()
+            for at, to in zip(starts, [*starts[1:], batch.num_rows]):
+                part = batch.slice(at, to - at)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 rows = []
                 for doc, ids in zip(part.column(0).to_pylist(), tokenizer.encode(texts)):

@@ -99,6 +99,25 @@ def test_word_tokenizer_equals_the_library_on_every_kind_of_character():
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_word_tokenizer_looks_up_each_different_word_once():
+    from tokenizers import Tokenizer
+
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    definition = packing.read_tokenizer()
+    own, whole = packing.WordTokenizer(definition), Tokenizer.from_str(definition)
+    texts = [f"a{chr(c)}b {chr(c)}." for c in range(0x3000) if chr(c).isspace() and not 0x1C <= c <= 0x1F] + ["", " It's a b. "] + ["a b. c"] * 1_000
+    own.known = Counted()
+    found = own.encode(texts)
+    assert own.known.lookups < 100
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_quality_measures_equal_a_plain_count(odd):
     for r in quality_rules.ledger(odd).join(odd.dropDuplicates(["doc_id"]), "doc_id").collect():
         words = (r["text"] or "").encode().split()
